@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions import coordinates_json, event_time, speed_category, utc_floor
-from trafficlens.schemas import FACT_COLUMNS
 
 SEGMENT_ID_FIELD = "id_rva_troncon_fcd_v1_1"
 
@@ -96,8 +95,9 @@ def quarantine_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def map_features(enriched: DataFrame) -> DataFrame:
-    """The eleven fact-table columns of enriched readings."""
+def map_features(enriched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The eleven fact-table columns of enriched readings, then any ``extra``
+    columns carried along (such as ``received_at`` for upserts)."""
     return enriched.select(
         "segment_id",
         "denomination",
@@ -110,7 +110,8 @@ def map_features(enriched: DataFrame) -> DataFrame:
         "traveltime",
         "timestamp",
         "traffic_speed_category",
-    ).select(*FACT_COLUMNS)
+        *extra,
+    )
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
