@@ -57,5 +57,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, time_cols: tu
     as_text = T.StructType(
         [T.StructField(f.name, T.StringType() if f.name in time_cols else f.dataType) for f in schema.fields]
     )
-    df = spark.read.schema(as_text).options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
+    # The writer puts NULL as an empty field and an empty text as "". Spark's
+    # reader maps both to NULL when nullValue is the empty string, so a control
+    # character that never occurs in exported text stands in for it.
+    reader = spark.read.schema(as_text).options(**_CSV_OPTIONS).option("multiLine", "true")
+    df = reader.option("nullValue", "\u0001").csv(path)
     return df.withColumns({c: event_time(c) for c in time_cols})
