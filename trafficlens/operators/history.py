@@ -35,8 +35,11 @@ def range_resolution(resolution: str) -> str:
 
 
 def history_feed(stats: DataFrame) -> DataFrame:
-    """Main measures of each stats row, newest period first."""
-    return stats.select(*FEED_COLUMNS).orderBy(F.col("period").desc())
+    """Main measures of each stats row, newest period first. Segment and road
+    break ties so the range-partitioned sort can split a crowded period."""
+    return stats.select(*FEED_COLUMNS).orderBy(
+        F.col("period").desc(), F.col("segment_id").asc_nulls_last(), F.col("denomination").asc_nulls_last()
+    )
 
 
 def filter_history(
@@ -58,7 +61,7 @@ def road_history_range(stats: DataFrame, road: str, start, end) -> DataFrame:
     return (
         stats.where((F.col("denomination") == F.lit(road)) & (period >= start) & (period <= end))
         .select("period", "denomination", "avg_speed", "avg_travel_time")
-        .orderBy("period")
+        .orderBy("period", "avg_speed", "avg_travel_time")
     )
 
 

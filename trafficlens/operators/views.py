@@ -88,8 +88,15 @@ def top_congested_roads(minute_stats: DataFrame, threshold: float = 15.0, k: int
 
 
 def travel_time_trends(minute_stats: DataFrame) -> DataFrame:
-    """Travel-time series from minute stats, oldest first."""
-    return minute_stats.select("period", "segment_id", "denomination", "avg_travel_time").orderBy("period")
+    """Travel-time series from minute stats, oldest first.
+
+    Rows of one period are further ordered by segment and road: the global sort
+    range-partitions on the whole key, so a period holding many rows can still
+    be split across tasks.
+    """
+    return minute_stats.select("period", "segment_id", "denomination", "avg_travel_time").orderBy(
+        "period", F.col("segment_id").asc_nulls_last(), F.col("denomination").asc_nulls_last()
+    )
 
 
 def daily_evolution(hour_stats: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions import event_time
 from trafficlens.operators import enrich, rollups, snapshot
 from trafficlens.plans.tables import TRAFFIC_READINGS, read_table
+from trafficlens.session import work_dir
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,9 +53,15 @@ def map_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.map_features(enriched(spark, tables_dir))
 
 
-def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings set aside for lacking a usable event time, with the reason."""
-    return enrich.quarantine_readings(readings(spark, tables_dir))
+def quarantine_invalid_readings(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Write the readings lacking a usable event time to a quarantine table
+    (with the reason) and return that table; usable readings go on to
+    enrichment. ``strict=True`` fails on a malformed time instead."""
+    quarantine_dir = quarantine_dir or work_dir(spark, "quarantine")
+    enrich.quarantine_and_enrich(readings(spark, tables_dir), quarantine_dir, strict=strict)
+    return spark.read.parquet(quarantine_dir)
 
 
 def dedupe_replayed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,9 +52,12 @@ def upsert_batches(table_dir: str, keys: list[str], date_of: str = "period") ->
     """``foreachBatch`` function upserting each batch's rows by ``keys``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert_or_create(batch.sparkSession, table_dir, batch, keys, date_of)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                upsert_or_create(batch.sparkSession, table_dir, batch, keys, date_of)
+        finally:
+            batch.unpersist()
 
     return write
 
