@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # ISO-8601 instants accepted as event times: a date, `T` or a space, hh:mm,
 # optional seconds with an optional fraction, optional `Z` or +hh:mm / -hh:mm.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
-_OFFSET_AT_END = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -37,9 +36,18 @@ def event_time(text: Column | str, strict: bool = False) -> Column:
     text that does not parse fails the job instead.
     """
     s = _col(text)
-    with_seconds = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?!:)", "$1T$2:00")
-    with_t = F.regexp_replace(with_seconds, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
-    normalized = F.when(with_t.rlike(_OFFSET_AT_END), with_t).otherwise(F.concat(with_t, F.lit("Z")))
+    rest = F.substring(s, 17, 1 << 30)
+    has_offset = F.endswith(s, F.lit("Z")) | F.substring(s, -6, 1).isin("+", "-")
+    # Once the shape is checked, fixed positions suffice: `T` at 11, seconds
+    # added when position 17 is not `:`, `Z` appended when there is no offset.
+    normalized = F.concat(
+        F.substring(s, 1, 10),
+        F.lit("T"),
+        F.substring(s, 12, 5),
+        F.when(F.substring(s, 17, 1) == ":", F.lit("")).otherwise(F.lit(":00")),
+        rest,
+        F.when(has_offset, F.lit("")).otherwise(F.lit("Z")),
+    )
     parsed = F.when(s.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(normalized))
     if strict:
         return F.when(

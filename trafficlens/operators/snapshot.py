@@ -70,20 +70,32 @@ def _status_in(labels: tuple[str, ...]) -> Column:
     return F.lower(F.col("trafficstatus")).isin(*labels)
 
 
+def _newest(per_period: DataFrame) -> DataFrame:
+    """The row of the newest period of a per-period aggregate (none if empty)."""
+    return per_period.orderBy(F.col("period").desc()).limit(1)
+
+
 def closed_segment_count(enriched: DataFrame) -> DataFrame:
-    """Readings of the newest minute whose status says the road is closed."""
-    latest = latest_period_readings(enriched)
-    return latest.agg(
-        F.max("period").alias("latest_period"), F.count_if(_status_in(CLOSED_LABELS)).cast("long").alias("closed_count")
+    """Readings of the newest minute whose status says the road is closed.
+
+    One pass: counts per minute are aggregated partially, then the newest
+    minute is taken from that small result.
+    """
+    per_minute = enriched.groupBy("period").agg(F.count_if(_status_in(CLOSED_LABELS)).alias("_closed"))
+    return _newest(per_minute).agg(
+        F.max("period").alias("latest_period"),
+        F.coalesce(F.sum("_closed"), F.lit(0)).cast("long").alias("closed_count"),
     )
 
 
 def congested_percentage(enriched: DataFrame) -> DataFrame:
     """Percentage of readings of the newest minute that are congested; 0.0 when
     there are none."""
-    latest = latest_period_readings(enriched)
-    share = F.try_divide(F.count_if(_status_in(CONGESTED_LABELS)).cast("double"), F.count(F.lit(1)))
-    return latest.agg(
+    per_minute = enriched.groupBy("period").agg(
+        F.count_if(_status_in(CONGESTED_LABELS)).alias("_congested"), F.count(F.lit(1)).alias("_all")
+    )
+    share = F.try_divide(F.sum("_congested").cast("double"), F.sum("_all"))
+    return _newest(per_minute).agg(
         F.max("period").alias("latest_period"), F.coalesce(share * F.lit(100.0), F.lit(0.0)).alias("congested_pct")
     )
 
@@ -92,15 +104,12 @@ def dominant_road_category(enriched: DataFrame, category_col: str = "hierarchie"
     """Most frequent value of ``category_col`` among readings of the newest
     minute. NULL can win; ties go to the smallest value, NULL last. With no
     readings the category is ``Inconnu``."""
-    latest = latest_period_readings(enriched)
-    counts = latest.groupBy(F.col(category_col).alias("_c")).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("period").alias("_p")
-    )
-    best = counts.agg(
+    counts = enriched.groupBy("period", F.col(category_col).alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+    winners = counts.groupBy("period").agg(
         F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("_c").isNull().alias("_null"), F.col("_c").alias("_c")))
-        .alias("_best"),
-        F.max("_p").alias("latest_period"),
+        .alias("_best")
     )
+    best = _newest(winners).agg(F.max("period").alias("latest_period"), F.max("_best").alias("_best"))
     return best.select(
         "latest_period",
         F.when(F.col("_best").isNull(), F.lit(NO_CATEGORY)).otherwise(F.col("_best")["_c"]).alias("category"),
