@@ -30,6 +30,7 @@ def _one_col(spark, values, ddl):
 
 
 def test_event_time_accepts_only_iso_instants(spark):
+    # Malformed time texts below are made up for the test.
     cases = {
         "2025-03-12T08:00:00+01:00": dt.datetime(2025, 3, 12, 7, 0),
         "2025-03-12T09:00:00+02:00": dt.datetime(2025, 3, 12, 7, 0),
@@ -113,6 +114,7 @@ def test_coordinates_json_round_trips(spark):
 
 
 def test_geometry_problems_in_order(spark):
+    # Broken coordinate texts below are made up for the test.
     cases = {
         None: "missing",
         "oops": "unparsable",

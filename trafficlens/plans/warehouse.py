@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.functions import coordinates_json, speed_category, utc_floor
 from trafficlens.operators import enrich, history, rollups, views
 from trafficlens.operators.upsert import write_partitioned
 from trafficlens.plans.tables import ARCHIVED_STATS, TRAFFIC_READINGS, WAREHOUSE_FACTS, read_table
@@ -24,7 +25,6 @@ VIEW_NAMES = (
     "top_congested_roads",
     "road_traffic_travel_time_trends",
 )
-_STAGED_COLUMNS = [*FACT_COLUMNS, "traveltimereliability", "period"]
 
 
 def refresh(
@@ -32,27 +32,44 @@ def refresh(
 ) -> DataFrame:
     """Rebuild the warehouse from landed readings.
 
-    Readings are parsed and enriched once and staged under ``_staging``; the
-    five tables are then written from the staged rows (time-keyed tables
+    Readings are parsed once and staged under ``_staging``; rejects (no usable
+    event time) and the five tables are then written from the staged rows (time-keyed tables
     partitioned by UTC date), rejects go to ``rejects``, and the five named
     views are registered over the written tables. A rerun replaces every table.
     Returns one row per table with its row count.
     """
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
     root = warehouse_dir.rstrip("/")
-    enriched = enrich.enrich_readings(readings)
-    staged_path = f"{root}/_staging/enriched"
-    enriched.select(
-        *[c for c in FACT_COLUMNS if c not in ("lat", "lon", "shape_type")],
+    staged_path = f"{root}/_staging/readings"
+    timed = enrich.with_event_time(readings)
+    timed.select(
+        "poll_id",
+        "received_at",
+        "datetime",
+        F.col(enrich.SEGMENT_ID_FIELD).alias("segment_id"),
+        "denomination",
         F.col("geo_point_2d.lat").alias("lat"),
         F.col("geo_point_2d.lon").alias("lon"),
+        coordinates_json("geo_shape.geometry.coordinates").alias("coordinates"),
         F.col("geo_shape.geometry.type").alias("shape_type"),
+        "trafficstatus",
+        "averagevehiclespeed",
+        "traveltime",
         "traveltimereliability",
-        "period",
+        "timestamp",
+        speed_category("averagevehiclespeed").alias("traffic_speed_category"),
     ).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path).select(*_STAGED_COLUMNS)
+    staged_all = spark.read.parquet(staged_path)
+    staged = staged_all.where(F.col("timestamp").isNotNull()).withColumn("period", utc_floor("timestamp", "minute"))
+    rejects = staged_all.where(F.col("timestamp").isNull()).select(
+        "poll_id",
+        "received_at",
+        "segment_id",
+        "datetime",
+        F.when(F.col("datetime").isNull(), F.lit("missing_time")).otherwise(F.lit("bad_time")).alias("reason"),
+    )
 
-    enrich.quarantine_readings(readings).write.mode("overwrite").parquet(f"{root}/rejects")
+    rejects.write.mode("overwrite").parquet(f"{root}/rejects")
     write_partitioned(staged.select(*FACT_COLUMNS), f"{root}/facts", "timestamp")
     write_partitioned(rollups.segment_stats(staged, "minute", as_of), f"{root}/minute_stats", "period")
     write_partitioned(rollups.segment_stats(staged, "hour", as_of), f"{root}/hour_stats", "period")
