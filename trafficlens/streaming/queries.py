@@ -109,6 +109,13 @@ def observed_inputs(query: StreamingQuery) -> int:
     return total
 
 
+def dropped_as_late(query: StreamingQuery, kept: DataFrame) -> int:
+    """Readings a finished :func:`kept_counts` query dropped as late: readings
+    that entered it minus the readings counted in its output table."""
+    counted = kept.agg(F.sum("count")).first()[0] or 0
+    return observed_inputs(query) - counted
+
+
 def start_batch_fragments(
     readings: DataFrame,
     out_dir: str,
