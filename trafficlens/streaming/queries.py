@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.functions import utc_date
@@ -152,6 +153,24 @@ def start_batch_fragments(
     return _trigger(writer, trigger).start()
 
 
+def provide_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> None:
+    """Create each output folder and register a view of that name over it, with
+    its schema (plus the ``date`` partition column), before streams start.
+    Call :func:`refresh_tables` to make the views see files written since."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name, (path, schema) in tables.items():
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        jvm_path.getFileSystem(conf).mkdirs(jvm_path)
+        full = T.StructType([*schema.fields, T.StructField(DATE_COL, T.DateType())])
+        spark.read.schema(full).parquet(path).createOrReplaceTempView(name)
+
+
+def refresh_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> None:
+    """Register the views of :func:`provide_tables` again, so they list the
+    files written since (a view keeps the file listing it was made with)."""
+    provide_tables(spark, tables)
+
+
 def run_together(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query finishes; as soon as one fails, stop the others
     and raise its error."""
