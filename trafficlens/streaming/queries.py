@@ -26,6 +26,7 @@ from trafficlens.operators import enrich, rollups
 from trafficlens.operators.upsert import DATE_COL, upsert_or_create
 from trafficlens.schemas import STATS_KEYS
 
+# Keyword arguments of DataStreamWriter.trigger; None means availableNow.
 Trigger = dict
 
 
