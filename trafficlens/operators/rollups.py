@@ -81,6 +81,18 @@ def road_stats(enriched: DataFrame, resolution: str = "minute", as_of: AsOf = No
     return stats.select(*ROAD_STATS_COLUMNS)
 
 
+def as_stats_table(road_grain: DataFrame) -> DataFrame:
+    """Road-grain statistics in the twelve-column table layout, with NULL
+    segment and status, so both grains can share one stats table."""
+    return road_grain.select(
+        "period",
+        F.lit(None).cast("int").alias("segment_id"),
+        F.lit(None).cast("string").alias("trafficstatus"),
+        "denomination",
+        *MEASURE_COLUMNS,
+    )
+
+
 def segment_stats(enriched: DataFrame, resolution: str = "minute", as_of: AsOf = None) -> DataFrame:
     """Eight measures per UTC minute or hour, segment, status and road: the grain
     of the stats tables."""

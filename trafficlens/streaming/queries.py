@@ -128,7 +128,8 @@ def start_batch_fragments(
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
     """Aggregate each micro-batch on its own by minute and by hour and road,
-    appending the fragments (one flag per resolution). A batch reused once
+    appending the fragments in the twelve-column stats layout (one flag per
+    resolution). A batch reused once
     enriched, and a replayed batch overwrites its own ``batch_id`` partition."""
     enriched = enrich.enrich_readings(readings)
 
@@ -140,7 +141,8 @@ def start_batch_fragments(
             for enabled, resolution in ((minute, "minute"), (hour, "hour")):
                 if not enabled:
                     continue
-                rows = rollups.road_stats(batch, resolution, as_of=as_of).withColumn("batch_id", F.lit(batch_id))
+                rows = rollups.as_stats_table(rollups.road_stats(batch, resolution, as_of=as_of))
+                rows = rows.withColumn("batch_id", F.lit(batch_id))
                 (
                     rows.write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
