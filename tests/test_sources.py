@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators import enrich
-from trafficlens.operators.upsert import DATE_COL, latest_per_key, upsert_into, write_partitioned
+from trafficlens.operators.upsert import latest_per_key, read_stored, upsert_into, write_partitioned
 from trafficlens.plans import ingest, warehouse
 from trafficlens.plans.tables import table_path
 from trafficlens.schemas import FACT_COLUMNS, FACT_KEYS
@@ -145,9 +145,9 @@ def test_upsert_matches_brute_force_and_repeats(spark, odd):
     readings = enrich.enrich_readings(spark.read.parquet(table_path(odd, "traffic_readings")))
     new = latest_per_key(enrich.map_features(readings, extra=("received_at",)), FACT_KEYS, FACT_COLUMNS)
     upsert_into(spark, path, new, FACT_KEYS, "timestamp")
-    first = sorted(map(tuple, spark.read.parquet(path).drop(DATE_COL).select(*FACT_COLUMNS).collect()), key=str)
+    first = sorted(map(tuple, read_stored(spark, path).select(*FACT_COLUMNS).collect()), key=str)
     upsert_into(spark, path, new, FACT_KEYS, "timestamp")
-    second = sorted(map(tuple, spark.read.parquet(path).drop(DATE_COL).select(*FACT_COLUMNS).collect()), key=str)
+    second = sorted(map(tuple, read_stored(spark, path).select(*FACT_COLUMNS).collect()), key=str)
     assert first == second
     old_rows = [tuple(r) for r in old.select(*FACT_COLUMNS).collect()]
     new_rows = [tuple(r) for r in new.collect()]

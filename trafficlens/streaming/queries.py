@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.functions import utc_date
 from trafficlens.operators import enrich, rollups
-from trafficlens.operators.upsert import DATE_COL, upsert_or_create
+from trafficlens.operators.upsert import DATE_COL, partition_field, upsert_or_create
 from trafficlens.schemas import STATS_KEYS
 
 # Keyword arguments of DataStreamWriter.trigger; None means availableNow.
@@ -50,14 +50,18 @@ def start_fact_stream(
     return _trigger(writer, trigger).start(facts_dir)
 
 
-def upsert_batches(table_dir: str, keys: list[str], date_of: str = "period") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function upserting each batch's rows by ``keys``."""
+def upsert_batches(
+    table_dir: str, keys: list[str], time_col: str = "period", unit: str = "hour"
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function upserting each batch's rows by ``keys`` into a
+    table partitioned by the UTC hour of ``time_col``: a batch rewrites only
+    the hours it touched."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if not batch.isEmpty():
-                upsert_or_create(batch.sparkSession, table_dir, batch, keys, date_of)
+                upsert_or_create(batch.sparkSession, table_dir, batch, keys, time_col, unit)
         finally:
             batch.unpersist()
 
@@ -65,13 +69,19 @@ def upsert_batches(table_dir: str, keys: list[str], date_of: str = "period") ->
 
 
 def start_keyed_stats_stream(
-    stats: DataFrame, table_dir: str, checkpoint_dir: str, keys: list[str], trigger: Trigger | None = None
+    stats: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    keys: list[str],
+    trigger: Trigger | None = None,
+    partition_unit: str = "hour",
 ) -> StreamingQuery:
-    """Run a watermarked aggregation in update mode, upserting changed keys."""
+    """Run a watermarked aggregation in update mode, upserting changed keys
+    into a table partitioned by ``partition_unit`` of ``period``."""
     writer = (
         stats.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert_batches(table_dir, keys))
+        .foreachBatch(upsert_batches(table_dir, keys, "period", partition_unit))
     )
     return _trigger(writer, trigger).start()
 
@@ -156,19 +166,21 @@ def start_batch_fragments(
     return _trigger(writer, trigger).start()
 
 
-def provide_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> None:
+def provide_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType, str]]) -> None:
     """Create each output folder and register a view of that name over it, with
-    its schema (plus the ``date`` partition column), before streams start.
-    Call :func:`refresh_tables` to make the views see files written since."""
+    its schema (without the partition column of the given unit), before
+    streams start. Call :func:`refresh_tables` to make the views see files
+    written since."""
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for name, (path, schema) in tables.items():
+    for name, (path, schema, unit) in tables.items():
         jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         jvm_path.getFileSystem(conf).mkdirs(jvm_path)
-        full = T.StructType([*schema.fields, T.StructField(DATE_COL, T.DateType())])
-        spark.read.schema(full).parquet(path).createOrReplaceTempView(name)
+        part = partition_field(unit)
+        full = T.StructType([*schema.fields, part])
+        spark.read.schema(full).parquet(path).drop(part.name).createOrReplaceTempView(name)
 
 
-def refresh_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> None:
+def refresh_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType, str]]) -> None:
     """Register the views of :func:`provide_tables` again, so they list the
     files written since (a view keeps the file listing it was made with)."""
     provide_tables(spark, tables)
