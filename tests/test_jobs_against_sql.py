@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from trafficlens.plans import current, readings, reference_sql, stats
+from trafficlens.plans import current, ingest, readings, reference_sql, stats
 
 AS_OF = "2025-04-07T00:00:00Z"
 
@@ -85,6 +85,7 @@ CASES = {
     "snapshot_kpis": (current.snapshot_kpis, reference_sql.SNAPSHOT_KPIS, None, False),
     "status_distribution": (current.status_distribution, reference_sql.STATUS_DISTRIBUTION, None, False),
     "map_summary": (current.map_summary, reference_sql.MAP_SUMMARY, None, False),
+    "scan_envelopes": (ingest.scan_envelopes, reference_sql.SCAN_ENVELOPES, None, False),
 }
 
 

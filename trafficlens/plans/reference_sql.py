@@ -268,6 +268,19 @@ SELECT max("timestamp") AS latest_time, count(*) AS row_count FROM ({_SNAPSHOT})
 """
 
 
+SCAN_ENVELOPES = """
+WITH p AS (SELECT poll_id, http_status, try_cast(body AS JSON) AS j FROM poll_envelopes),
+q AS (SELECT poll_id, http_status, j, coalesce(json_type(j) = 'OBJECT', false) AS parse_ok FROM p)
+SELECT poll_id, http_status, parse_ok,
+  CASE WHEN parse_ok AND json_type(j, '$.total_count') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(j, '$.total_count') AS BIGINT) END AS total_count,
+  CASE WHEN parse_ok AND json_type(j, '$.results') = 'ARRAY'
+       THEN CAST(json_array_length(j, '$.results') AS INTEGER) END AS result_count,
+  CASE WHEN parse_ok THEN json_extract_string(j, '$.error_code') END AS error_code
+FROM q
+"""
+
+
 def with_as_of(sql: str, as_of: str) -> str:
     """Fill the pinned processing instant into a statement."""
     return sql.replace(READING_AS_OF, as_of)
