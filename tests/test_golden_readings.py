@@ -159,3 +159,16 @@ def test_empty_inputs(spark, enriched):
     assert snapshot.closed_segment_count(empty).first().closed_count == 0
     kpi = snapshot.snapshot_kpis(snapshot.latest_snapshot(enrich.map_features(empty))).first()
     assert (kpi.latest_time, kpi.segment_count, kpi.road_count, kpi.dominant_status) == (None, 0, 0, None)
+
+
+def test_dominant_status_ties_go_to_smallest(spark):
+    import datetime as dt
+
+    from trafficlens.schemas import FACT_SCHEMA
+
+    t = dt.datetime(2025, 6, 2, 7, 0)
+    rows = [(i, "A", None, None, None, None, s, 10, 1, t, "low") for i, s in enumerate(["heavy", "freeFlow", "heavy", "freeFlow", None, None, None])]
+    snap = spark.createDataFrame(rows, FACT_SCHEMA)
+    assert snapshot.snapshot_kpis(snap).first().dominant_status == "Freeflow"
+    dist = [(r.trafficstatus, r["count"]) for r in snapshot.status_distribution(snap).collect()]
+    assert dist == [("freeFlow", 2), ("heavy", 2)]
