@@ -69,6 +69,7 @@ CASES = {
     "congested_percentage": (readings.congested_percentage, reference_sql.CONGESTED_PERCENTAGE, None, False),
     "dominant_road_category": (readings.dominant_road_category, reference_sql.DOMINANT_ROAD_CATEGORY, None, False),
     "status_alerts": (stats.status_alerts, reference_sql.STATUS_ALERTS, None, False),
+    "status_timeline": (stats.status_timeline, reference_sql.STATUS_TIMELINE, None, False),
     "top_congested_roads": (stats.top_congested_roads, reference_sql.TOP_CONGESTED_ROADS, None, False),
     "travel_time_trends": (stats.travel_time_trends, reference_sql.TRAVEL_TIME_TRENDS, 0, False),
     "history_feed": (stats.history_feed, reference_sql.HISTORY_FEED, 0, True),

@@ -69,3 +69,33 @@ def bucketed_lag(
         output_col,
         F.when(F.col("_rank_in_bucket") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_in_bucket")),
     ).drop(gk, bk, "_prev_in_bucket", "_rank_in_bucket", "_prev_bucket_last")
+
+
+def bucketed_running_sum(
+    df: DataFrame,
+    group_col: str,
+    time_col: str,
+    tie_cols: tuple[str, ...],
+    value_col: str,
+    output_col: str,
+    bucket: str = "hour",
+) -> DataFrame:
+    """Running sum of ``value_col`` over rows of ``group_col`` ordered by
+    ``time_col`` and ``tie_cols`` (ascending, NULLs last), rows with equal
+    sort keys sharing one value, computed without a whole group in one task.
+
+    Sums run per (group, UTC ``bucket``) in parallel; each bucket adds the
+    total of the earlier buckets of its group, from a per-bucket summary.
+    """
+    gk, bk = "_group_key", "_bucket"
+    keyed = df.withColumns({gk: group_key(group_col), bk: utc_floor(time_col, bucket)})
+    order = [F.col(time_col).asc(), *[F.col(c).asc_nulls_last() for c in tie_cols]]
+    in_bucket = Window.partitionBy(gk, bk).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = keyed.withColumn("_in_bucket", F.sum(value_col).over(in_bucket))
+    totals = keyed.groupBy(gk, bk).agg(F.sum(value_col).alias("_total"))
+    earlier = Window.partitionBy(gk).orderBy(bk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(gk, bk, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    joined = summed.join(offsets, [gk, bk], "left")
+    return joined.withColumn(output_col, F.col("_in_bucket") + F.col("_offset")).drop(
+        gk, bk, "_in_bucket", "_offset"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions import utc_floor
-from trafficlens.operators.ordering import ascending_nulls_last_key, bucketed_lag
+from trafficlens.operators.ordering import ascending_nulls_last_key, bucketed_lag, bucketed_running_sum, group_key
 
 
 def minute_rows(stats: DataFrame, resolution: str = "minute") -> DataFrame:
@@ -47,6 +47,38 @@ def status_alerts(minute_stats: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
+def status_timeline(minute_stats: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Runs of unchanged status per segment, from the status alerts.
+
+    Each change starts a run: ``started_at`` is its first period,
+    ``last_seen_at`` its last, ``ended_at`` the start of the segment's next run
+    (NULL for the current one) and ``minute_rows`` the stats rows in it. Runs
+    are numbered by a running count of changes computed per time bucket, and
+    each run is joined to the next by (segment, run + 1), so neither a long run
+    nor the NULL-segment group lands in one task.
+    """
+    alerts = status_alerts(minute_stats, bucket).withColumn(
+        "_change", F.col("status_changed").cast("long")
+    )
+    numbered = bucketed_running_sum(
+        alerts, "segment_id", "period", ("trafficstatus", "denomination"), "_change", "_run", bucket
+    ).withColumn("_gk", group_key("segment_id"))
+    runs = numbered.groupBy("_gk", "_run").agg(
+        F.first("segment_id", ignorenulls=True).alias("segment_id"),
+        F.max("trafficstatus").alias("trafficstatus"),
+        F.min("period").alias("started_at"),
+        F.max("period").alias("last_seen_at"),
+        F.count(F.lit(1)).alias("minute_rows"),
+    )
+    following = runs.select(
+        F.col("_gk").alias("_next_gk"), (F.col("_run") - 1).alias("_next_of"), F.col("started_at").alias("ended_at")
+    )
+    joined = runs.join(
+        following, (F.col("_gk") == F.col("_next_gk")) & (F.col("_run") == F.col("_next_of")), "left"
+    )
+    return joined.select("segment_id", "trafficstatus", "started_at", "ended_at", "last_seen_at", "minute_rows")
+
+
 def latest_segment_status(facts: DataFrame) -> DataFrame:
     """The newest fact row per segment (NULL ids as one segment).
 

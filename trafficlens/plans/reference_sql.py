@@ -157,6 +157,19 @@ FROM ({_MINUTE_STATS})
 WINDOW w AS (PARTITION BY segment_id ORDER BY period, trafficstatus ASC NULLS LAST, denomination ASC NULLS LAST)
 """
 
+STATUS_TIMELINE = f"""
+WITH a AS ({STATUS_ALERTS}),
+r AS (SELECT *, sum(CASE WHEN status_changed THEN 1 ELSE 0 END) OVER (
+        PARTITION BY segment_id ORDER BY period, trafficstatus ASC NULLS LAST, denomination ASC NULLS LAST
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+      FROM a),
+g AS (SELECT segment_id, run, max(trafficstatus) AS trafficstatus, min(period) AS started_at,
+             max(period) AS last_seen_at, count(*) AS minute_rows
+      FROM r GROUP BY segment_id, run)
+SELECT g.segment_id, g.trafficstatus, g.started_at, n.started_at AS ended_at, g.last_seen_at, g.minute_rows
+FROM g LEFT JOIN g n ON g.segment_id IS NOT DISTINCT FROM n.segment_id AND n.run = g.run + 1
+"""
+
 TOP_CONGESTED_ROADS = f"""
 SELECT segment_id, denomination, count(*) AS congestion_count
 FROM ({_MINUTE_STATS}) WHERE avg_speed < 15

@@ -20,6 +20,11 @@ def status_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.status_alerts(stats(spark, tables_dir, "minute"))
 
 
+def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of unchanged status per segment from the minute stats."""
+    return views.status_timeline(stats(spark, tables_dir, "minute"))
+
+
 def top_congested_roads(spark: SparkSession, tables_dir: str, threshold: float = 15.0, k: int = 10) -> DataFrame:
     """The most often congested (segment, road) pairs."""
     return views.top_congested_roads(stats(spark, tables_dir, "minute"), threshold, k)
