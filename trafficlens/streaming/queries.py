@@ -51,11 +51,11 @@ def start_fact_stream(
 
 
 def upsert_batches(
-    table_dir: str, keys: list[str], time_col: str = "period", unit: str = "hour"
+    table_dir: str, keys: list[str], time_col: str = "period", unit: str = "day"
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function upserting each batch's rows by ``keys`` into a
-    table partitioned by the UTC hour of ``time_col``: a batch rewrites only
-    the hours it touched."""
+    table partitioned by the UTC day (or hour) of ``time_col``: a batch
+    rewrites only the partitions it touched."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -74,10 +74,17 @@ def start_keyed_stats_stream(
     checkpoint_dir: str,
     keys: list[str],
     trigger: Trigger | None = None,
-    partition_unit: str = "hour",
+    partition_unit: str = "day",
 ) -> StreamingQuery:
     """Run a watermarked aggregation in update mode, upserting changed keys
-    into a table partitioned by ``partition_unit`` of ``period``."""
+    into a table partitioned by ``partition_unit`` of ``period``.
+
+    Each micro-batch rewrites the partitions it touched. ``"hour"`` suits a
+    live feed whose micro-batches cover minutes (a batch then rewrites one or
+    two hours instead of whole days); ``"day"`` suits backfills and replays
+    whose micro-batches span days, where hour partitions would multiply the
+    partitions rewritten per batch.
+    """
     writer = (
         stats.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
