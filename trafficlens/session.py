@@ -13,10 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; callers building a session may apply them.
+# Shuffles start wide (initialPartitionNum) and adaptive execution coalesces
+# them to about advisoryPartitionSizeInBytes each, so one setting serves a
+# small day and a full history; skewed join partitions are split at runtime.
+# Scans split files into maxPartitionBytes pieces.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
