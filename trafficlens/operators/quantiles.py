@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked_values(df: DataFrame, group_col: str, value_col: str, bucket_width: float = 1.0) -> DataFrame:
+def ranked_values(df: DataFrame, group_col, value_col: str, bucket_width: float = 1.0) -> DataFrame:
     """Distinct (group, value) pairs with their multiplicity ``c``, the 0-based
     rank ``first`` of their first copy in the sorted group, and the group size
-    ``n``. NULL groups are kept; NULL values are skipped."""
+    ``n``. The group is a column name or expression (a struct for several
+    keys); NULL groups are kept; NULL values are skipped."""
+    group = F.col(group_col) if isinstance(group_col, str) else group_col
     counted = (
         df.where(F.col(value_col).isNotNull())
-        .groupBy(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v"))
+        .groupBy(group.alias("g"), F.col(value_col).cast("double").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
         .withColumn("b", F.floor(F.col("v") / F.lit(bucket_width)))
     )

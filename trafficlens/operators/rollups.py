@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions import epoch_seconds, processing_instant, utc_date
+from trafficlens.operators.quantiles import exact_quantiles, ranked_values
 from trafficlens.schemas import MEASURE_COLUMNS, ROAD_STATS_COLUMNS
 
 RESOLUTIONS = {"minute": "1 minute", "hour": "1 hour"}
@@ -130,6 +131,28 @@ def ingest_latency(enriched: DataFrame, as_of: AsOf = None) -> DataFrame:
     return grouped.select(F.col("window.start").alias("period"), "denomination", "avg_latency_sec")
 
 
+def hourly_speed_profile(enriched: DataFrame) -> DataFrame:
+    """Exact speed quartiles per segment and UTC hour of day: the typical speed
+    of each segment through the day, for congestion profiles.
+
+    Quartiles interpolate linearly between neighbouring values; they are
+    ranked per narrow value bucket, so no (segment, hour) group has to sit in
+    one task's memory.
+    """
+    micros = F.unix_micros("timestamp")
+    hour_of_day = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    group = F.struct(F.col("segment_id").alias("segment_id"), hour_of_day.alias("hour_of_day"))
+    quartiles = exact_quantiles(ranked_values(enriched, group, "averagevehiclespeed"), (0.25, 0.5, 0.75))
+    return quartiles.select(
+        F.col("g.segment_id").alias("segment_id"),
+        F.col("g.hour_of_day").alias("hour_of_day"),
+        "n",
+        F.col("q0").alias("q1"),
+        F.col("q1").alias("median"),
+        F.col("q2").alias("q3"),
+    )
+
+
 def approx_speed_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate speed quartiles per status from a mergeable sketch.
 

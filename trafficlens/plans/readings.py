@@ -7,10 +7,9 @@ query's current time; pin it to make a replay of old readings reproducible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trafficlens.functions import event_time
-from trafficlens.operators import enrich, rollups, snapshot
+from trafficlens.operators import enrich, rollups, snapshot, views
 from trafficlens.plans.tables import TRAFFIC_READINGS, read_table
 from trafficlens.session import work_dir
 
@@ -121,6 +120,11 @@ def speed_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.speed_by_status(enriched(spark, tables_dir))
 
 
+def segment_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact speed quartiles per segment and UTC hour of day."""
+    return rollups.hourly_speed_profile(enriched(spark, tables_dir))
+
+
 def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate speed quartiles per status."""
     return rollups.approx_speed_quantiles(enriched(spark, tables_dir))
@@ -146,16 +150,11 @@ def dominant_road_category(spark: SparkSession, tables_dir: str, category_col: s
     return snapshot.dominant_road_category(enriched(spark, tables_dir), category_col)
 
 
-def valid_reading_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of usable readings (handy when checking rollup totals)."""
-    return enriched(spark, tables_dir).agg(F.count(F.lit(1)).alias("readings"))
-
-
-def top_congested_segments(spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 15.0, k: int = 10):
+def top_congested_segments(
+    spark: SparkSession, tables_dir: str, as_of=None, threshold: float = 15.0, k: int = 10
+) -> DataFrame:
     """Which segments are congested most often: readings enriched, rolled up to
     minute segment stats, and ranked by minutes with a mean speed under
     ``threshold``."""
-    from trafficlens.operators import views
-
     minute = rollups.segment_stats(enriched(spark, tables_dir), "minute", as_of=as_of)
     return views.top_congested_roads(minute, threshold, k)

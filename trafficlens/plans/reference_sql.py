@@ -140,6 +140,13 @@ SELECT trafficstatus, count(*) AS n,
 FROM ({ENRICHED_READINGS}) WHERE averagevehiclespeed IS NOT NULL GROUP BY trafficstatus
 """
 
+SEGMENT_SPEED_PROFILE = f"""
+SELECT segment_id, CAST((epoch_us(ts) % 86400000000) // 3600000000 AS INTEGER) AS hour_of_day, count(*) AS n,
+  quantile_cont(averagevehiclespeed, 0.25) AS q1, quantile_cont(averagevehiclespeed, 0.5) AS median,
+  quantile_cont(averagevehiclespeed, 0.75) AS q3
+FROM ({ENRICHED_READINGS}) WHERE averagevehiclespeed IS NOT NULL GROUP BY ALL
+"""
+
 ACTIVE_SEGMENTS_EXACT = f"""
 SELECT CAST(to_timestamp((epoch_us(ts) // 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day, denomination,
   count(DISTINCT segment_id) AS active_segments, count(*) AS readings
