@@ -4,7 +4,7 @@ daily evolution."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions import utc_floor
@@ -79,6 +79,39 @@ def status_timeline(minute_stats: DataFrame, bucket: str = "hour") -> DataFrame:
     return joined.select("segment_id", "trafficstatus", "started_at", "ended_at", "last_seen_at", "minute_rows")
 
 
+def congestion_episodes(minute_stats: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """Stretches of consecutive congested minutes per segment.
+
+    A segment's minute is congested when one of its minute-stats rows has a
+    mean speed under ``threshold``. Consecutive congested minutes (one minute
+    apart) form an episode: its first and last minute, length in minutes and
+    worst (lowest) mean speed. Rows without a segment are left out.
+
+    Rows are first reduced to one per (segment, minute) by partial
+    aggregation, so each segment holds at most one row per minute of the
+    covered span before the per-segment window numbers its minutes.
+    """
+    minute_index = (F.unix_micros("period") / F.lit(60_000_000)).cast("long")
+    congested = (
+        minute_stats.where(F.col("segment_id").isNotNull() & (F.col("avg_speed") < threshold))
+        .groupBy("segment_id", "period")
+        .agg(F.min("avg_speed").alias("worst"))
+        .withColumn("_idx", minute_index)
+    )
+    island = F.col("_idx") - F.row_number().over(Window.partitionBy("segment_id").orderBy("_idx"))
+    return (
+        congested.withColumn("_island", island)
+        .groupBy("segment_id", "_island")
+        .agg(
+            F.min("period").alias("started_at"),
+            F.max("period").alias("ended_at"),
+            F.count(F.lit(1)).alias("minutes"),
+            F.min("worst").alias("worst_speed"),
+        )
+        .drop("_island")
+    )
+
+
 def latest_segment_status(facts: DataFrame) -> DataFrame:
     """The newest fact row per segment (NULL ids as one segment).
 

@@ -177,6 +177,14 @@ SELECT g.segment_id, g.trafficstatus, g.started_at, n.started_at AS ended_at, g.
 FROM g LEFT JOIN g n ON g.segment_id IS NOT DISTINCT FROM n.segment_id AND n.run = g.run + 1
 """
 
+CONGESTION_EPISODES = f"""
+WITH c AS (SELECT segment_id, period, min(avg_speed) AS worst, epoch_us(period) // 60000000 AS idx
+           FROM ({_MINUTE_STATS}) WHERE segment_id IS NOT NULL AND avg_speed < 15 GROUP BY segment_id, period),
+i AS (SELECT *, idx - row_number() OVER (PARTITION BY segment_id ORDER BY idx) AS island FROM c)
+SELECT segment_id, min(period) AS started_at, max(period) AS ended_at, count(*) AS minutes, min(worst) AS worst_speed
+FROM i GROUP BY segment_id, island
+"""
+
 TOP_CONGESTED_ROADS = f"""
 SELECT segment_id, denomination, count(*) AS congestion_count
 FROM ({_MINUTE_STATS}) WHERE avg_speed < 15

@@ -25,6 +25,11 @@ def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.status_timeline(stats(spark, tables_dir, "minute"))
 
 
+def congestion_episodes(spark: SparkSession, tables_dir: str, threshold: float = 15.0) -> DataFrame:
+    """Stretches of consecutive congested minutes per segment."""
+    return views.congestion_episodes(stats(spark, tables_dir, "minute"), threshold)
+
+
 def top_congested_roads(spark: SparkSession, tables_dir: str, threshold: float = 15.0, k: int = 10) -> DataFrame:
     """The most often congested (segment, road) pairs."""
     return views.top_congested_roads(stats(spark, tables_dir, "minute"), threshold, k)
