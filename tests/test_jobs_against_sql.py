@@ -72,6 +72,7 @@ CASES = {
     "status_alerts": (stats.status_alerts, reference_sql.STATUS_ALERTS, None, False),
     "status_timeline": (stats.status_timeline, reference_sql.STATUS_TIMELINE, None, False),
     "congestion_episodes": (stats.congestion_episodes, reference_sql.CONGESTION_EPISODES, None, False),
+    "road_congestion_heatmap": (stats.road_congestion_heatmap, reference_sql.ROAD_CONGESTION_HEATMAP, None, False),
     "top_congested_roads": (stats.top_congested_roads, reference_sql.TOP_CONGESTED_ROADS, None, False),
     "travel_time_trends": (stats.travel_time_trends, reference_sql.TRAVEL_TIME_TRENDS, 0, False),
     "history_feed": (stats.history_feed, reference_sql.HISTORY_FEED, 0, True),

@@ -112,6 +112,30 @@ def congestion_episodes(minute_stats: DataFrame, threshold: float = 15.0) -> Dat
     )
 
 
+def congestion_heatmap(minute_stats: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """Per road, ISO weekday (1 = Monday) and hour of day, both UTC: the number
+    of minute-stats rows and the share of them with a mean speed under
+    ``threshold`` (rows without a mean speed count as not congested)."""
+    micros = F.unix_micros("period")
+    day = F.floor(micros / F.lit(86_400_000_000))
+    weekday = (F.pmod(day + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
+    hour = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    return (
+        minute_stats.groupBy("denomination", weekday.alias("weekday"), hour.alias("hour_of_day"))
+        .agg(
+            F.count(F.lit(1)).alias("minutes"),
+            F.count_if(F.col("avg_speed") < threshold).alias("_congested"),
+        )
+        .select(
+            "denomination",
+            "weekday",
+            "hour_of_day",
+            "minutes",
+            (F.col("_congested") / F.col("minutes")).alias("congested_share"),
+        )
+    )
+
+
 def latest_segment_status(facts: DataFrame) -> DataFrame:
     """The newest fact row per segment (NULL ids as one segment).
 

@@ -185,6 +185,13 @@ SELECT segment_id, min(period) AS started_at, max(period) AS ended_at, count(*)
 FROM i GROUP BY segment_id, island
 """
 
+ROAD_CONGESTION_HEATMAP = f"""
+SELECT denomination, CAST(((epoch_us(period) // 86400000000 + 3) % 7) + 1 AS INTEGER) AS weekday,
+  CAST((epoch_us(period) % 86400000000) // 3600000000 AS INTEGER) AS hour_of_day, count(*) AS minutes,
+  CAST(count(*) FILTER (WHERE avg_speed < 15) AS DOUBLE) / count(*) AS congested_share
+FROM ({_MINUTE_STATS}) GROUP BY ALL
+"""
+
 TOP_CONGESTED_ROADS = f"""
 SELECT segment_id, denomination, count(*) AS congestion_count
 FROM ({_MINUTE_STATS}) WHERE avg_speed < 15

@@ -30,6 +30,11 @@ def congestion_episodes(spark: SparkSession, tables_dir: str, threshold: float =
     return views.congestion_episodes(stats(spark, tables_dir, "minute"), threshold)
 
 
+def road_congestion_heatmap(spark: SparkSession, tables_dir: str, threshold: float = 15.0) -> DataFrame:
+    """Share of congested minutes per road, weekday and hour of day."""
+    return views.congestion_heatmap(stats(spark, tables_dir, "minute"), threshold)
+
+
 def top_congested_roads(spark: SparkSession, tables_dir: str, threshold: float = 15.0, k: int = 10) -> DataFrame:
     """The most often congested (segment, road) pairs."""
     return views.top_congested_roads(stats(spark, tables_dir, "minute"), threshold, k)
