@@ -66,6 +66,12 @@ CASES = {
     ),
     "speed_by_status": (readings.speed_by_status, reference_sql.SPEED_BY_STATUS, None, False),
     "segment_speed_profile": (readings.segment_speed_profile, reference_sql.SEGMENT_SPEED_PROFILE, None, False),
+    "travel_time_reliability_index": (
+        readings.travel_time_reliability_index,
+        reference_sql.TRAVEL_TIME_RELIABILITY_INDEX,
+        None,
+        False,
+    ),
     "closed_segment_count": (readings.closed_segment_count, reference_sql.CLOSED_SEGMENT_COUNT, None, False),
     "congested_percentage": (readings.congested_percentage, reference_sql.CONGESTED_PERCENTAGE, None, False),
     "dominant_road_category": (readings.dominant_road_category, reference_sql.DOMINANT_ROAD_CATEGORY, None, False),

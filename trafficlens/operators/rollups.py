@@ -153,6 +153,24 @@ def hourly_speed_profile(enriched: DataFrame) -> DataFrame:
     )
 
 
+def travel_time_reliability(enriched: DataFrame) -> DataFrame:
+    """Per segment and UTC hour of day: median and 95th-percentile travel time
+    (linear interpolation) and their ratio, the buffer a driver must allow
+    beyond a typical trip. The ratio is NULL when the median is 0."""
+    micros = F.unix_micros("timestamp")
+    hour_of_day = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    group = F.struct(F.col("segment_id").alias("segment_id"), hour_of_day.alias("hour_of_day"))
+    quantiles = exact_quantiles(ranked_values(enriched, group, "traveltime"), (0.5, 0.95))
+    return quantiles.select(
+        F.col("g.segment_id").alias("segment_id"),
+        F.col("g.hour_of_day").alias("hour_of_day"),
+        "n",
+        F.col("q0").alias("median_travel_time"),
+        F.col("q1").alias("p95_travel_time"),
+        F.try_divide(F.col("q1"), F.col("q0")).alias("reliability_index"),
+    )
+
+
 def approx_speed_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate speed quartiles per status from a mergeable sketch.
 

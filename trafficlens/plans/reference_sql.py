@@ -147,6 +147,14 @@ SELECT segment_id, CAST((epoch_us(ts) % 86400000000) // 3600000000 AS INTEGER) A
 FROM ({ENRICHED_READINGS}) WHERE averagevehiclespeed IS NOT NULL GROUP BY ALL
 """
 
+TRAVEL_TIME_RELIABILITY_INDEX = f"""
+SELECT segment_id, CAST((epoch_us(ts) % 86400000000) // 3600000000 AS INTEGER) AS hour_of_day, count(*) AS n,
+  quantile_cont(traveltime, 0.5) AS median_travel_time, quantile_cont(traveltime, 0.95) AS p95_travel_time,
+  CASE WHEN quantile_cont(traveltime, 0.5) <> 0
+       THEN quantile_cont(traveltime, 0.95) / quantile_cont(traveltime, 0.5) END AS reliability_index
+FROM ({ENRICHED_READINGS}) WHERE traveltime IS NOT NULL GROUP BY ALL
+"""
+
 ACTIVE_SEGMENTS_EXACT = f"""
 SELECT CAST(to_timestamp((epoch_us(ts) // 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day, denomination,
   count(DISTINCT segment_id) AS active_segments, count(*) AS readings
