@@ -66,6 +66,12 @@ CASES = {
     ),
     "speed_by_status": (readings.speed_by_status, reference_sql.SPEED_BY_STATUS, None, False),
     "segment_speed_profile": (readings.segment_speed_profile, reference_sql.SEGMENT_SPEED_PROFILE, None, False),
+    "segment_speed_anomalies": (
+        readings.segment_speed_anomalies,
+        reference_sql.SEGMENT_SPEED_ANOMALIES,
+        None,
+        False,
+    ),
     "travel_time_reliability_index": (
         readings.travel_time_reliability_index,
         reference_sql.TRAVEL_TIME_RELIABILITY_INDEX,

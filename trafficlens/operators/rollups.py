@@ -153,6 +153,34 @@ def hourly_speed_profile(enriched: DataFrame) -> DataFrame:
     )
 
 
+def speed_anomalies(enriched: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """Readings much slower than usual for their segment and hour of day: speed
+    under ``q1 - whisker * (q3 - q1)`` of :func:`hourly_speed_profile`.
+
+    The profile has one row per segment and hour; it is joined on those keys
+    without a broadcast hint, so adaptive execution broadcasts it only when
+    its measured size is small and otherwise splits skewed join partitions.
+    """
+    micros = F.unix_micros("timestamp")
+    hour_of_day = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    profile = hourly_speed_profile(enriched).select(
+        F.col("segment_id").alias("_seg"),
+        F.col("hour_of_day").alias("_hour"),
+        F.col("median").alias("usual_speed"),
+        (F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
+    )
+    timed = enriched.where(F.col("averagevehiclespeed").isNotNull() & F.col("segment_id").isNotNull()).select(
+        "poll_id", "segment_id", "denomination", "timestamp", "averagevehiclespeed", hour_of_day.alias("hour_of_day")
+    )
+    joined = timed.join(
+        profile, (F.col("segment_id") == F.col("_seg")) & (F.col("hour_of_day") == F.col("_hour")), "inner"
+    )
+    return joined.where(F.col("averagevehiclespeed") < F.col("lower_fence")).select(
+        "poll_id", "segment_id", "denomination", "timestamp", "hour_of_day", "averagevehiclespeed", "usual_speed",
+        "lower_fence",
+    )
+
+
 def travel_time_reliability(enriched: DataFrame) -> DataFrame:
     """Per segment and UTC hour of day: median and 95th-percentile travel time
     (linear interpolation) and their ratio, the buffer a driver must allow

@@ -125,6 +125,11 @@ def segment_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.hourly_speed_profile(enriched(spark, tables_dir))
 
 
+def segment_speed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far slower than their segment's usual speed at that hour."""
+    return rollups.speed_anomalies(enriched(spark, tables_dir))
+
+
 def travel_time_reliability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """95th-percentile over median travel time per segment and hour of day."""
     return rollups.travel_time_reliability(enriched(spark, tables_dir))

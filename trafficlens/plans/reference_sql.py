@@ -147,6 +147,19 @@ SELECT segment_id, CAST((epoch_us(ts) % 86400000000) // 3600000000 AS INTEGER) A
 FROM ({ENRICHED_READINGS}) WHERE averagevehiclespeed IS NOT NULL GROUP BY ALL
 """
 
+SEGMENT_SPEED_ANOMALIES = f"""
+WITH e AS (SELECT *, CAST((epoch_us(ts) % 86400000000) // 3600000000 AS INTEGER) AS hour_of_day
+           FROM ({ENRICHED_READINGS}) WHERE averagevehiclespeed IS NOT NULL AND segment_id IS NOT NULL),
+p AS (SELECT segment_id, hour_of_day, quantile_cont(averagevehiclespeed, 0.5) AS usual_speed,
+        quantile_cont(averagevehiclespeed, 0.25)
+          - 1.5 * (quantile_cont(averagevehiclespeed, 0.75) - quantile_cont(averagevehiclespeed, 0.25)) AS lower_fence
+      FROM e GROUP BY segment_id, hour_of_day)
+SELECT e.poll_id, e.segment_id, e.denomination, e."timestamp", e.hour_of_day, e.averagevehiclespeed,
+  p.usual_speed, p.lower_fence
+FROM e JOIN p ON e.segment_id = p.segment_id AND e.hour_of_day = p.hour_of_day
+WHERE e.averagevehiclespeed < p.lower_fence
+"""
+
 TRAVEL_TIME_RELIABILITY_INDEX = f"""
 SELECT segment_id, CAST((epoch_us(ts) % 86400000000) // 3600000000 AS INTEGER) AS hour_of_day, count(*) AS n,
   quantile_cont(traveltime, 0.5) AS median_travel_time, quantile_cont(traveltime, 0.95) AS p95_travel_time,
