@@ -174,3 +174,11 @@ def test_envelope_jobs_on_odd_tables(spark, odd):
     scanned = ingest.scan_envelopes(spark, odd)
     total = scanned.where("parse_ok").agg(F.sum("result_count")).first()[0]
     assert ingest.flatten_envelopes(spark, odd).count() == total
+
+
+def test_history_export_round_trip_on_odd_tables(spark, odd):
+    from trafficlens.plans import stats
+
+    exported = warehouse.export_history_csv(spark, odd)
+    feed = stats.history_feed(spark, odd)
+    assert exported.exceptAll(feed).count() == 0 and feed.exceptAll(exported).count() == 0
