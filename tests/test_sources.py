@@ -182,3 +182,12 @@ def test_history_export_round_trip_on_odd_tables(spark, odd):
     exported = warehouse.export_history_csv(spark, odd)
     feed = stats.history_feed(spark, odd)
     assert exported.exceptAll(feed).count() == 0 and feed.exceptAll(exported).count() == 0
+
+
+def test_landed_readings_equal_flattened_polls_on_odd_tables(spark, odd):
+    from trafficlens.schemas import READING_FIELDS
+
+    landed = ingest.ingest_poll_responses(spark, odd).select(*READING_FIELDS)
+    polls = spark.read.parquet(table_path(odd, "poll_envelopes")).where(F.col("http_status") == 200)
+    flat = envelopes.flatten_envelopes(polls).select(*READING_FIELDS)
+    assert landed.exceptAll(flat).count() == 0 and flat.exceptAll(landed).count() == 0
