@@ -226,7 +226,15 @@ def approx_speed_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFr
 
 def approx_active_segments(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct segments per UTC day and road (HyperLogLog++), with
-    the exact reading count. Each group keeps a fixed-size sketch."""
+    the exact reading count.
+
+    Each group keeps a fixed-size sketch, about 12 KB at ``rsd=0.01`` (the
+    precision needed to stay within 5 % for every group, and within 1 for
+    small counts); sketches merge across tasks, so a road with many readings
+    costs no more than a quiet one. With very many small groups, an exact
+    two-step count (distinct day, road and segment, then count) needs less
+    memory.
+    """
     return (
         enriched.groupBy(utc_date("timestamp").alias("day"), "denomination")
         .agg(
