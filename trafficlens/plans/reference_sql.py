@@ -337,6 +337,31 @@ FROM q
 """
 
 
+# One road's stats between inclusive bounds; {road}, {start} and {end} are filled
+# by with_params (text quoted as SQL literals).
+ROAD_HISTORY_RANGE = """
+SELECT period, denomination, avg_speed, avg_travel_time FROM archived_stats
+WHERE resolution = {resolution} AND denomination = {road}
+  AND period >= CAST({start} AS TIMESTAMPTZ) AND period <= CAST({end} AS TIMESTAMPTZ)
+ORDER BY period
+"""
+
+ROAD_PERIOD_BOUNDS = """
+SELECT min(period) AS first_period, max(period) AS last_period FROM archived_stats
+WHERE resolution = {resolution} AND denomination = {road}
+"""
+
+
+def sql_text(value: str) -> str:
+    """A SQL text literal."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+def with_params(sql: str, **params: str) -> str:
+    """Fill named parameters into a statement as SQL text literals."""
+    return sql.format(**{k: sql_text(v) for k, v in params.items()})
+
+
 def with_as_of(sql: str, as_of: str) -> str:
     """Fill the pinned processing instant into a statement."""
     return sql.replace(READING_AS_OF, as_of)
