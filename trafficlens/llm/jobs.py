@@ -15,7 +15,9 @@ from trafficlens.llm import (
     bpe,
     decontaminate,
     near_duplicates,
+    page_text,
     quality,
+    repeated_passages,
     template_lines,
     token_counts,
     token_shards,
@@ -101,3 +103,21 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.link_documents(docs, shingle=4)
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that repeat."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "row.doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored page."""
+    extracted = page_text.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return extracted.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
