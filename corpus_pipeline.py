@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm import bpe, decontaminate, near_duplicates, quality, template_lines
 from trafficlens.llm.jobs import RANKS, tokenizer_file
-from trafficlens.llm.storage import keep
+from trafficlens.llm.storage import keep, select_rows
 from trafficlens.plans.tables import read_table
 
 
@@ -22,9 +22,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without boilerplate lines; those that held nothing else go."""
-    cleaned = template_lines.drop_boilerplate(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    cleaned = template_lines.drop_boilerplate(docs)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.select(*[changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
+    row = F.struct(*[changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
+    return select_rows(cleaned.withColumn("row", row), (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     found = decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("passages") == 0).select("row.*")
+    return select_rows(found, F.size("passages") == 0)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.llm.storage import select_rows
 from trafficlens.llm.words import spaced_words, text_of
 
 # Frequent function words of English, German, French and Spanish.
@@ -160,4 +161,4 @@ def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their columns as they came."""
-    return judge(docs, text).where("kept").select("row.*")
+    return select_rows(judge(docs, text), F.col("kept"))
