@@ -1,12 +1,12 @@
 """Near-duplicate documents by MinHash and a multi-index Hamming join.
 
 A document is the set of its word shingles, and its signature holds ``SYMBOLS``
-minima of 16 bits. Similar sets differ in few symbols. Signatures are split into
+minima of 14 bits. Similar sets differ in few symbols. Signatures are split into
 ``CHUNKS`` chunks; two signatures that differ in fewer than ``2 * CHUNKS``
 symbols have a chunk with at most one difference (pigeonhole). So each chunk is
 indexed once without each of its symbols, and every pair under that distance
-meets under some key. At a similarity of 0.8 a pair exceeds it once in about
-ten thousand, and most of those still meet.
+meets under some key. Of pairs with a similarity of 0.8, which may exceed it,
+one in forty thousand never meets.
 
 Pairs are confirmed on the full shingle sets. A group under one key isn't
 turned into all its pairs: members are first linked to one of them, and
@@ -16,6 +16,7 @@ afterwards only members of different components are compared.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +29,11 @@ from trafficlens.llm.components import components
 from trafficlens.llm.storage import keep
 from trafficlens.llm.words import text_of
 
-SYMBOLS = 32
+SYMBOLS = 40
 CHUNKS = 8
 IN_CHUNK = SYMBOLS // CHUNKS
-MAX_DISTANCE = 2 * CHUNKS - 1
-CROWDED = 64  # members of a group from which a second chunk divides it
+BITS = 14
+MAX_DISTANCE = 18  # a pair with a similarity of 0.8 exceeds it once in twenty thousand
 
 _random = np.random.default_rng(42)
 _FACTORS = _random.integers(1, 1 << 63, SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -68,12 +69,12 @@ def shingle_set(text: str, size: int, hashes: _WordHashes) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """``SYMBOLS`` minima as 16-bit numbers."""
+    """``SYMBOLS`` minima, each cut to ``BITS`` bits."""
     least = np.full(SYMBOLS, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         block = shingles[start : start + 4096, None] * _FACTORS + _OFFSETS
         np.minimum(least, block.min(axis=0), out=least)
-    return (least >> np.uint64(20)).astype(np.uint16)
+    return (least >> np.uint64(20)).astype(np.int32) & ((1 << BITS) - 1)
 
 
 def _sign(size: int):
@@ -87,7 +88,7 @@ def _sign(size: int):
                 shingles = shingle_set(text.as_py(), size, hashes)
                 rows["n_shingles"].append(len(shingles))
                 rows["set_hash"].append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                rows["symbols"].append(signature(shingles).astype(np.int32))
+                rows["symbols"].append(signature(shingles))
             rows["n_shingles"] = pa.array(rows["n_shingles"], pa.int64())
             rows["set_hash"] = pa.array(rows["set_hash"], pa.binary())
             rows["symbols"] = pa.array(rows["symbols"], pa.list_(pa.int32()))
@@ -102,8 +103,10 @@ def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            sets = (shingle_set(text.as_py(), size, hashes).tobytes() for text in batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["node", "shingles"])
+            sets = (shingle_set(text.as_py(), size, hashes).view(np.int64) for text in batch["text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(list(sets), pa.list_(pa.int64()))], ["node", "shingles"]
+            )
 
     return run
 
@@ -115,7 +118,7 @@ def _similar(percent: int):
         for batch in batches:
             passed = []
             for a, b in zip(batch["a_set"], batch["b_set"], strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                a, b = (x.values.to_numpy() for x in (a, b))
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 passed.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
@@ -123,46 +126,26 @@ def _similar(percent: int):
     return run
 
 
-def _symbol(k: int | Column) -> Column:
-    return F.get("symbols", F.lit(k) if isinstance(k, int) else k).cast("bigint")
-
-
 def _keys() -> Column:
-    """Each chunk without each of its symbols, as one exact number: 48 bits of
-    symbols, below the number of the chunk and of the symbol left out."""
+    """Each chunk without each of its symbols, as one exact number: the number
+    of the symbol left out above the bits of the others."""
     keys = []
-    for chunk in range(CHUNKS):
-        for out in range(IN_CHUNK):
-            value = F.lit(chunk * IN_CHUNK + out).cast("bigint")
-            for k in range(IN_CHUNK):
-                if k != out:
-                    value = F.shiftleft(value, 16) + _symbol(chunk * IN_CHUNK + k)
-            keys.append(value)
+    for out in range(SYMBOLS):
+        first, value = out - out % IN_CHUNK, F.lit(out).cast("bigint")
+        for k in range(first, first + IN_CHUNK):
+            if k != out:
+                value = F.shiftleft(value, BITS) + F.get("symbols", F.lit(k))
+        keys.append(value)
     return F.array(*keys)
 
 
-def _second_keys() -> Column:
-    """Pairs of symbols in each chunk.
+def _is_near(a: str, b: str) -> Column:
+    """Whether two columns of symbols are within the distance."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda differs: differs)) <= MAX_DISTANCE
 
-    Two signatures within the distance have a second chunk with at most two
-    differences, so they share one of its pairs too.
-    """
-    pairs = []
-    for chunk in range(CHUNKS):
-        first = chunk * IN_CHUNK
-        for i in range(first, first + IN_CHUNK):
-            for j in range(i + 1, first + IN_CHUNK):
-                pairs.append(F.struct(F.lit(chunk).alias("chunk"), F.xxhash64(F.lit(i), F.lit(j), _symbol(i), _symbol(j)).alias("pair")))
-    return F.array(*pairs)
-
-
-def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) within the signature distance whose sets are similar."""
-    symbols = signed.select(F.col("doc_id").alias("node"), "symbols")
-    for side in "ab":
-        pairs = pairs.join(symbols.toDF(side, f"{side}_symbols"), side)
-    differing = F.size(F.filter(F.zip_with("a_symbols", "b_symbols", lambda x, y: x != y), lambda d: d))
-    pairs = pairs.where(differing <= MAX_DISTANCE).select("a", "b")
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar."""
     for side in "ab":
         pairs = pairs.join(sets.toDF(side, f"{side}_set"), side)
     return keep(pairs.select("a", "b", "a_set", "b_set").mapInArrow(_similar(percent), "a bigint, b bigint"), "links")
@@ -201,46 +184,135 @@ def link_documents(
 
 def _links(signed: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Confirmed links that connect all similar documents of ``signed``."""
-    keyed = signed.select(F.col("doc_id").alias("node"), F.explode(_keys()).alias("key"))
+    signed = signed.select(F.col("doc_id").alias("node"), "n_shingles", "symbols")
+    keyed = signed.select("node", F.explode(_keys()).alias("key"))
     groups = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     grouped = keep(keyed.join(groups.select("key", "hub"), "key"), "signature-groups")
     nodes = keep(grouped.select(F.col("node").alias("doc_id")).distinct(), "candidates")
     sets = keep(
-        texts.join(nodes, "doc_id", "left_semi").mapInArrow(_sets(shingle), "node bigint, shingles binary"),
+        texts.join(nodes, "doc_id", "left_semi").mapInArrow(_sets(shingle), "node bigint, shingles array<bigint>"),
         "shingle-sets",
     ).dropDuplicates(["node"])
 
-    # First every member against the least one of its group, then against
-    # another one, chosen by the key, where that left different components.
+    # First every member against the least one of its group.
     pairs = grouped.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = _confirmed(pairs, signed, sets, percent)
-    parted = _parted(grouped.select("key", "node"), links)
-    hubs = parted.groupBy("key").agg(F.min_by(F.struct("node", "part"), F.xxhash64("node", "key")).alias("hub"))
-    pairs = parted.join(hubs, "key").where("part <> hub.part")
+    for side in "ab":
+        pairs = pairs.join(signed.select(F.col("node").alias(side), F.col("symbols").alias(f"{side}_symbols")), side)
+    links = _confirmed(pairs.where(_is_near("a_symbols", "b_symbols")).select("a", "b"), sets, percent)
+
+    # Where that left different components, against another one chosen by the key.
+    parted = _parted(grouped.select("key", "node"), links, signed)
+    chosen = F.min_by(F.struct("node", "part", "symbols"), F.xxhash64("node", "key"))
+    hubs = parted.groupBy("key").agg(chosen.alias("hub"))
+    apart = (F.col("part") != F.col("hub.part")) & _is_near("symbols", "hub.symbols")
+    pairs = parted.join(hubs, (parted["key"] == hubs["key"]) & apart)
     pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-    links = links.union(_confirmed(pairs, signed, sets, percent))
-
-    # What is still apart is compared member by member; crowded groups are
-    # divided by a second chunk first, which keeps every pair in the distance.
-    parted = _parted(parted.select("key", "node"), links)
-    sizes = parted.groupBy("key").count()
-    crowded = parted.join(sizes.where(F.col("count") > CROWDED).select("key"), "key", "left_semi")
-    crowded = crowded.join(signed.select(F.col("doc_id").alias("node"), "symbols"), "node")
-    divided = crowded.select("key", "node", "part", F.explode(_second_keys()).alias("second"))
-    first_chunk = F.floor(F.shiftright("key", 48) / IN_CHUNK)
-    divided = divided.where(F.col("second.chunk") != first_chunk).select("key", "node", "part", "second.pair")
-    small = parted.join(sizes.where(F.col("count") <= CROWDED).select("key"), "key", "left_semi")
-    members = keep(small.withColumn("pair", F.lit(0).cast("bigint")).unionByName(divided), "members")
-    others = members.select("key", "pair", F.col("node").alias("b"), F.col("part").alias("b_part"))
-    pairs = members.withColumnRenamed("node", "a").join(others, ["key", "pair"])
-    pairs = pairs.where("a < b and part <> b_part").select("a", "b").distinct()
-    return links.union(_confirmed(pairs, signed, sets, percent))
-
-
-def _parted(grouped: DataFrame, links: DataFrame) -> DataFrame:
-    """key, node, part of the groups whose members lie in different components."""
+    links = links.union(_confirmed(pairs, sets, percent))
+
+    # What is still apart is compared member by member.
+    parted = _matchable(_parted(parted.select("key", "node"), links, signed), sets, percent)
+    return links.union(keep(_links_apart(parted, sets, percent), "links"))
+
+
+def _parted(grouped: DataFrame, links: DataFrame, signed: DataFrame) -> DataFrame:
+    """key, node, part, n_shingles, symbols of the groups whose members lie in
+    different components."""
     parts = components(links)
     parted = grouped.join(parts, "node", "left")
     parted = parted.select("key", "node", F.coalesce("component", "node").alias("part"))
     mixed = parted.groupBy("key").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
-    return keep(parted.join(mixed.select("key"), "key", "left_semi"), "parted-groups")
+    parted = parted.join(mixed.select("key"), "key", "left_semi").join(signed, "node")
+    return keep(parted.select("key", "node", "part", "n_shingles", "symbols"), "parted-groups")
+
+
+def _least_shared(percent: int, a: Column, b: Column) -> Column:
+    """Shingles that two sets of these sizes have in common at least, if similar."""
+    return percent * (a + b) / (100 + percent)
+
+
+def _matchable(parted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members of ``parted`` that may still have a similar set in another
+    component, with n_shared: their shingles that another member has too.
+
+    A copy with many changes of its own has too few of these for any partner,
+    which settles most of what is left in a large group of near copies.
+    """
+    members = sets.join(parted.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
+    own = members.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    own = own.groupBy("node").agg(F.count("*").alias("own"))
+    members = parted.join(own, "node", "left").withColumn("n_shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+    sizes = members.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
+    members = members.join(sizes, "key")
+    members = members.where(F.col("n_shared") >= _least_shared(percent, F.col("n_shingles"), F.col("smallest")))
+    members = keep(members.drop("own", "smallest"), "matchable")
+    mixed = members.groupBy("key").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
+    return members.join(mixed.select("key"), "key", "left_semi")
+
+
+def _links_apart(parted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different components of a group.
+
+    Members outside the group's largest component come first and are held; the
+    others pass by one at a time. No pairs are made but those that are similar.
+    """
+    parts = parted.groupBy("key", "part").count().groupBy("key").agg(F.max_by("part", F.struct("count", "part")))
+    rows = parted.join(parts.toDF("key", "largest"), "key").join(sets, "node")
+    rows = rows.select("key", (F.col("part") == F.col("largest")).alias("passing"), "node", "part", "shingles")
+    ordered = rows.repartition("key").sortWithinPartitions("key", "passing")
+    return ordered.mapInArrow(_compare(percent), "a bigint, b bigint")
+
+
+def _compare(percent: int):
+    """Batches ordered by key and passing to the similar pairs of each key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, group, found = _Held(percent), None, []
+        for batch in batches:
+            columns = [batch[name].to_pylist() for name in ("key", "passing", "node", "part")]
+            for key, passing, node, part, shingles in zip(*columns, batch["shingles"], strict=True):
+                if key != group:
+                    found += held.among()
+                    held, group = _Held(percent), key
+                shingles = shingles.values.to_numpy()
+                found += held.similar(node, part, shingles) if passing else held.add(node, part, shingles)
+            yield pa.RecordBatch.from_pylist(found, _PAIRS)
+            found = []
+        yield pa.RecordBatch.from_pylist(held.among(), _PAIRS)
+
+    return run
+
+
+_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+class _Held:
+    """Shingle sets of a group, indexed by shingle once all are there."""
+
+    def __init__(self, percent: int):
+        self._percent = percent
+        self._rows: list[tuple[int, int, np.ndarray]] = []
+        self._index: tuple | None = None
+
+    def add(self, node: int, part: int, shingles: np.ndarray) -> list[dict]:
+        self._rows.append((node, part, shingles))
+        return []
+
+    def similar(self, node: int, part: int, shingles: np.ndarray) -> list[dict]:
+        """The held sets of other parts that are similar to this one."""
+        if self._index is None:
+            nodes, parts, sets = zip(*self._rows, strict=True)
+            sizes = np.array([len(s) for s in sets])
+            joined, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(joined)
+            self._index = np.array(nodes), np.array(parts), sizes, joined[order], owners[order]
+        nodes, parts, sizes, joined, owners = self._index
+        first, last = (np.searchsorted(joined, shingles, side) for side in ("left", "right"))
+        counts = last - first
+        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        both = np.bincount(owners[places], minlength=len(nodes))
+        close = (100 * both >= self._percent * (sizes + len(shingles) - both)) & (parts != part)
+        return [{"a": int(other), "b": node} for other in nodes[close]]
+
+    def among(self) -> list[dict]:
+        """Similar pairs of held sets."""
+        return [pair for row in self._rows for pair in self.similar(*row)]
