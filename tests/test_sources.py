@@ -66,10 +66,11 @@ def test_flatten_envelopes_keeps_rows_with_mistyped_fields(saved_responses):
 def test_landing_writes_each_poll_once(spark, saved_responses):
     root = work_dir(spark, "landing-test")
     polls = landing.poll_readings(saved_responses, require_ok_status=True)
-    first = landing.land_readings(spark, polls, root)
-    assert sorted((r.poll_id, r.row_count) for r in first.collect()) == [(1, 2), (2, 1), (8, 2)]
-    again = landing.land_readings(spark, polls, root)
-    assert again.count() == 0
+    landing.land_readings(spark, polls, root)
+    files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names if f[0] == "p"}
+    landing.land_readings(spark, polls, root)
+    again = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names if f[0] == "p"}
+    assert files == again
     back = landing.read_landing(spark, root)
     assert back.count() == 5
     stamps = {r.poll_stamp for r in back.select("poll_stamp").distinct().collect()}
@@ -80,6 +81,21 @@ def test_landing_writes_each_poll_once(spark, saved_responses):
     assert counts == {1: 2, 2: 1, 8: 2}
 
 
+def test_polls_with_one_stamp_keep_all_their_readings(spark, saved_responses):
+    root = work_dir(spark, "landing-test")
+    polls = landing.poll_readings(saved_responses, require_ok_status=True).withColumn("poll_stamp", F.lit("20250312"))
+    landing.land_readings(spark, polls.where("poll_id = 1"), root)
+    landing.land_readings(spark, polls, root)
+    counts = {r.poll_id: r.row_count for r in landing.landed_poll_counts(spark, root).collect()}
+    assert counts == {1: 2, 2: 1, 8: 2}
+
+
+def test_a_line_cut_anywhere_gives_no_fields(spark):
+    cut = [("f", n, READING[:n]) for n in range(1, len(READING))] + [("f", 0, READING + " {}")]
+    df = spark.createDataFrame(cut, "file_name string, line_no int, line string")
+    assert all(v is None for r in lines.scan_readings(df).collect() for v in r[2:])
+
+
 def test_landed_lines_parse_like_json_files(spark):
     # Lines made up for the test: valid, blank, junk, truncated and mistyped.
     raw = [
@@ -94,7 +110,7 @@ def test_landed_lines_parse_like_json_files(spark):
     got = {(r.file_name, r.line_no): r for r in lines.scan_readings(df).collect()}
     assert sorted(got) == [("f1", 1), ("f1", 3), ("f1", 4), ("f1", 5)]
     assert got[("f1", 1)].denomination == "Route des Écoles"
-    assert all(v is None for v in list(got[("f1", 3)])[2:])
+    assert all(v is None for n in (3, 4) for v in list(got[("f1", n)])[2:])
     assert got[("f1", 5)].averagevehiclespeed is None and got[("f1", 5)].traveltime == 3
     folder = work_dir(spark, "lines-test")
     os.makedirs(folder)

@@ -7,6 +7,7 @@ from trafficlens.functions.geometry import (
     latlon_path,
     parse_coordinates,
 )
+from trafficlens.functions.json_text import is_json_object
 from trafficlens.functions.labels import capitalize_first, map_color, map_label, speed_category
 from trafficlens.functions.numbers import round_half_even
 from trafficlens.functions.time import (
@@ -24,6 +25,7 @@ __all__ = [
     "epoch_seconds",
     "event_time",
     "geometry_problem",
+    "is_json_object",
     "latlon_path",
     "map_color",
     "map_label",

@@ -124,14 +124,16 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates()
 
 
-def quarantine_and_enrich(readings: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
-    """Append the rejects of ``readings`` to the quarantine table at
-    ``quarantine_path`` and return the usable readings, enriched.
+def quarantine_and_enrich(
+    readings: DataFrame, quarantine_path: str, strict: bool = False, mode: str = "append"
+) -> DataFrame:
+    """Write the rejects of ``readings`` to the quarantine table at
+    ``quarantine_path`` with a save mode and return the usable readings, enriched.
 
     With ``strict=True`` a malformed event time fails the job before anything
     is written.
     """
     if strict:
         with_event_time(readings, strict=True).agg(F.count(F.col("timestamp"))).collect()
-    quarantine_readings(readings).write.mode("append").parquet(quarantine_path)
+    quarantine_readings(readings).write.mode(mode).parquet(quarantine_path)
     return enrich_readings(readings, strict=strict)

@@ -60,12 +60,6 @@ def map_summary(filtered_snapshot: DataFrame) -> DataFrame:
     return filtered_snapshot.agg(F.max("timestamp").alias("latest_time"), F.count(F.lit(1)).alias("row_count"))
 
 
-def latest_period_readings(enriched: DataFrame) -> DataFrame:
-    """Enriched readings of the newest UTC minute."""
-    newest = enriched.select(F.max("period")).scalar()
-    return enriched.where(F.col("period") == newest)
-
-
 def _status_in(labels: tuple[str, ...]) -> Column:
     return F.lower(F.col("trafficstatus")).isin(*labels)
 

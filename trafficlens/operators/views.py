@@ -11,13 +11,6 @@ from trafficlens.functions import utc_floor
 from trafficlens.operators.ordering import ascending_nulls_last_key, bucketed_lag, bucketed_running_sum, group_key
 
 
-def minute_rows(stats: DataFrame, resolution: str = "minute") -> DataFrame:
-    """Rows of one resolution from a stats table that carries ``resolution``."""
-    if "resolution" in stats.columns:
-        return stats.where(F.col("resolution") == resolution).drop("resolution")
-    return stats
-
-
 def status_alerts(minute_stats: DataFrame, bucket: str = "hour") -> DataFrame:
     """For every minute-stats row, the segment's previous status and whether it
     changed.

@@ -56,11 +56,13 @@ def quarantine_invalid_readings(
     spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the readings lacking a usable event time to a quarantine table
-    (with the reason) and return that table; usable readings go on to
-    enrichment. ``strict=True`` fails on a malformed time instead."""
-    quarantine_dir = quarantine_dir or work_dir(spark, "quarantine")
-    enrich.quarantine_and_enrich(readings(spark, tables_dir), quarantine_dir, strict=strict)
-    return spark.read.parquet(quarantine_dir)
+    (with the reason) and return that table; usable readings are enriched and
+    written as facts beside it. A rerun replaces both (``<quarantine_dir>/rejects``
+    and ``/facts``). ``strict=True`` fails on a malformed time instead."""
+    root = quarantine_dir or work_dir(spark, "quarantine")
+    usable = enrich.quarantine_and_enrich(readings(spark, tables_dir), f"{root}/rejects", strict, mode="overwrite")
+    enrich.map_features(usable).write.mode("overwrite").parquet(f"{root}/facts")
+    return spark.read.parquet(f"{root}/rejects")
 
 
 def dedupe_replayed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

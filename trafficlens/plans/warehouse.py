@@ -19,11 +19,11 @@ from trafficlens.sources.tables import warehouse_query as run_sql
 
 WAREHOUSE_TABLES = ("facts", "minute_stats", "hour_stats", "sliding_stats", "status_speed")
 VIEW_NAMES = (
-    "road_status_alerts",
-    "road_traffic_status_latest",
-    "road_traffic_evolution_daily",
+    "status_alerts",
+    "latest_segment_status",
+    "daily_evolution",
     "top_congested_roads",
-    "road_traffic_travel_time_trends",
+    "travel_time_trends",
 )
 
 

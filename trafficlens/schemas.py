@@ -42,17 +42,6 @@ READING_SCHEMA = T.StructType(
     ]
 )
 READING_FIELDS = [f.name for f in READING_SCHEMA.fields]
-READING_DDL = READING_SCHEMA.simpleString()[len("struct<") : -1]
-
-# A saved API response: the readings sit in `results`; errors carry `error_code`.
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("total_count", T.LongType()),
-        T.StructField("results", T.ArrayType(READING_SCHEMA)),
-        T.StructField("error_code", T.StringType()),
-    ]
-)
-
 # Landed reading: the poll that returned it and when it was received.
 LANDED_SCHEMA = T.StructType(
     [T.StructField("poll_id", T.LongType()), T.StructField("received_at", T.TimestampType()), *READING_SCHEMA.fields]
@@ -106,12 +95,3 @@ MEASURE_COLUMNS = STATS_COLUMNS[4:]
 
 # Road-grain statistics: period and road, no segment or status.
 ROAD_STATS_COLUMNS = ["period", "denomination", *MEASURE_COLUMNS]
-
-# Average speed per status.
-STATUS_SPEED_SCHEMA = T.StructType(
-    [
-        T.StructField("trafficstatus", T.StringType()),
-        T.StructField("avg_speed", T.DoubleType()),
-        T.StructField("count", T.LongType()),
-    ]
-)

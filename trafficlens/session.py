@@ -7,7 +7,6 @@ which must be shared storage that every executor and the driver can reach.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,24 +40,13 @@ def build_session(master: str | None = None, app_name: str = "trafficlens", **co
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
-
-    On a local master with none configured, a fresh folder is created and set,
-    since local mode has a single machine. On a cluster it must be configured.
-    """
+    """The shared folder for intermediate files: ``spark.checkpoint.dir``, or the
+    session's warehouse folder where that is unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         found = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = found.get() if found.isDefined() else None
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    root = tempfile.mkdtemp(prefix="trafficlens-checkpoints-", dir="/tmp")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        root = found.get() if found.isDefined() else spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

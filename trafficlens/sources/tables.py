@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trafficlens.operators.upsert import PARTITION_COLUMNS, partition_column, partition_value
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` with the columns and types of ``schema``, matched by name."""
@@ -24,10 +26,18 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
 def append_table(spark: SparkSession, df: DataFrame, path: str, mode: str = "append") -> bool:
     """Write ``df`` to the Parquet table at ``path`` with a save mode, append by
     default, keeping the stored column types. Empty input changes nothing in
-    any mode. Write failures raise. Returns whether anything was written."""
+    any mode. Write failures raise. Returns whether anything was written.
+
+    A table that :func:`~trafficlens.operators.upsert.write_partitioned` made
+    stays partitioned by the same day or hour."""
     if df.isEmpty():
         return False
-    conform(df, stored_schema(spark, path)).write.mode(mode).parquet(path)
+    schema = stored_schema(spark, path)
+    units = [u for u, c in PARTITION_COLUMNS.items() if c in schema.names and c not in df.columns]
+    for unit in units:
+        time_col = "timestamp" if "timestamp" in df.columns else "period"
+        df = df.withColumn(partition_column(unit), partition_value(time_col, unit))
+    conform(df, schema).write.mode(mode).partitionBy(*map(partition_column, units)).parquet(path)
     return True
 
 

@@ -106,33 +106,51 @@ def sliding_stats(readings: DataFrame, duration="30 minutes", slide="10 minutes"
 
 
 def kept_counts(readings: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Readings kept per UTC minute and road under a lateness bound. The input
-    count of each batch is observed as ``readings_in`` so the number dropped as
-    late can be reported."""
-    timed = enrich.enrich_readings(readings).observe("input", F.count(F.lit(1)).alias("readings_in"))
+    """Readings kept per UTC minute and road under a lateness bound."""
     grouped = (
-        timed.withWatermark("timestamp", delay)
+        enrich.enrich_readings(readings)
+        .withWatermark("timestamp", delay)
         .groupBy(F.window("timestamp", "1 minute").alias("window"), "denomination")
         .agg(F.count(F.lit(1)).alias("count"))
     )
     return grouped.select(F.col("window.start").alias("period"), "denomination", "count")
 
 
-def observed_inputs(query: StreamingQuery) -> int:
-    """Sum of the ``readings_in`` metric over a query's recorded progress."""
-    total = 0
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("input") if progress.observedMetrics else None
-        if metrics is not None:
-            total += metrics["readings_in"]
-    return total
+def start_input_counts(
+    readings: DataFrame, counts_dir: str, checkpoint_dir: str, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Store how many readings with an event time each micro-batch brought. A
+    replayed batch overwrites its own count, so the sum is exact over restarts."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(F.count(F.lit(1)).alias("readings")).write.mode("overwrite").parquet(
+            f"{counts_dir}/batch_id={batch_id}"
+        )
+
+    writer = enrich.enrich_readings(readings).writeStream.option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer.foreachBatch(write), trigger).start()
+
+
+def dropped_as_late(counts: DataFrame, kept: DataFrame) -> int:
+    """Readings dropped as late: those of :func:`start_input_counts` minus those
+    counted in the output of :func:`kept_counts`, over the same input."""
+    arrived = counts.agg(F.sum("readings")).first()[0] or 0
+    return arrived - (kept.agg(F.sum("count")).first()[0] or 0)
 
 
-def dropped_as_late(query: StreamingQuery, kept: DataFrame) -> int:
-    """Readings a finished :func:`kept_counts` query dropped as late: readings
-    that entered it minus the readings counted in its output table."""
-    counted = kept.agg(F.sum("count")).first()[0] or 0
-    return observed_inputs(query) - counted
+def start_fact_append(
+    readings: DataFrame, table_dir: str, checkpoint_dir: str, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Append the fact rows of each micro-batch to a stored fact table that is
+    partitioned by ``batch_id``. A replayed batch overwrites its own partition,
+    so each reading arrives once; what the table held before stays."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    facts = enrich.map_features(enrich.enrich_readings(readings))
+    writer = facts.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return _trigger(writer, trigger).start()
 
 
 def start_batch_fragments(
@@ -193,19 +211,15 @@ def refresh_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructTyp
     provide_tables(spark, tables)
 
 
-def run_together(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def run_together(queries: list[StreamingQuery]) -> None:
     """Wait until every query finishes; as soon as one fails, stop the others
-    and raise its error."""
+    and raise its error. Other queries of the session don't matter."""
     try:
         while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
             for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
-            spark.streams.resetTerminated()
+                q.awaitTermination(0.2)  # raises the query's error
         for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+            q.awaitTermination(0)
     finally:
         for q in queries:
             if q.isActive:
