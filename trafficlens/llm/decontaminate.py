@@ -137,9 +137,9 @@ def find_passages(
     )
     found = keep(found.withColumnRenamed("doc_id", "_doc_id"), "passage-candidates")
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("_id"), text_of(text).alias("_text"))
-    rows = rows.join(found, F.col("_id").eqNullSafe(F.col("_doc_id")), "left")
-    rows = rows.select("row", letter_words(F.col("_text")).alias("_words"), "_found", "_near")
+    rows = docs.select(F.struct("*").alias("row"))
+    rows = rows.join(found, F.col(f"row.{doc_id}").eqNullSafe(F.col("_doc_id")), "left")
+    rows = rows.select("row", letter_words(text_of(f"row.{text}")).alias("_words"), "_found", "_near")
     none = F.array()
     return rows.select(
         "row",

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -269,14 +270,14 @@ def find_repeats(texts: DataFrame, size: int) -> DataFrame:
     return settled.select("doc", "first", "last").union(sorted_out)
 
 
-def _remove(size: int):
-    """Batches of (row, text, runs) to row, kept, n_removed, n_spans."""
+def _remove(size: int, text_field: str):
+    """Batches of (row, runs) to row, kept, n_removed, n_spans."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, runs in zip(batch["text"], batch["runs"], strict=True):
-                content, kept, end, spans = text.as_buffer().to_pybytes(), [], 0, 0
+            for text, runs in zip(pc.struct_field(batch["row"], text_field), batch["runs"], strict=True):
+                content, kept, end, spans = (text.as_py() or "").encode(), [], 0, 0
                 for r in runs.as_py() or []:
                     if r["first"] > end or not spans:
                         kept.append(content[end : r["first"]])
@@ -305,8 +306,7 @@ def remove_repeats(docs: DataFrame, size: int = 400, doc_id: str = "doc_id", tex
     texts = docs.select(key.alias("doc"), text_of(text).alias("text"))
     runs = find_repeats(texts, size).groupBy("doc")
     runs = keep(runs.agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs")), "repeated-runs")
-    rows = docs.select(F.struct("*").alias("row"), key.alias("doc"), text_of(text).alias("text"))
-    rows = rows.join(runs, "doc", "left").select("row", "text", "runs")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("doc")).join(runs, "doc", "left").select("row", "runs")
     out = StructType(
         [
             rows.schema["row"],
@@ -315,4 +315,4 @@ def remove_repeats(docs: DataFrame, size: int = 400, doc_id: str = "doc_id", tex
             StructField("n_spans", LongType()),
         ]
     )
-    return rows.mapInArrow(_remove(size), out)
+    return rows.mapInArrow(_remove(size, text), out)

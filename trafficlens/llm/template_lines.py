@@ -76,9 +76,8 @@ def drop_boilerplate(
     found = lines.where(F.col("n") >= MIN_TOKENS).select("doc", "line", F.explode("templates").alias("template"))
     found = found.join(templates, "template", "left_semi").groupBy("doc")
     found = keep(found.agg(F.sort_array(F.collect_set("line")).alias("dropped")), "dropped-lines")
-    rows = docs.select(F.struct("*").alias("row"), row_key(doc_id, text).alias("doc"), text_of(text).alias("_text"))
-    rows = rows.join(found, "doc", "left")
-    rows = rows.select("row", F.split("_text", "\n").alias("_lines"), F.coalesce("dropped", F.array()).alias("_dropped"))
+    rows = docs.select(F.struct("*").alias("row"), row_key(doc_id, text).alias("doc")).join(found, "doc", "left")
+    rows = rows.select("row", F.split(text_of(f"row.{text}"), "\n").alias("_lines"), F.coalesce("dropped", F.array()).alias("_dropped"))
     every = F.sequence(F.lit(0), F.size("_lines") - 1)
     rows = rows.select("row", "_lines", "_dropped", F.array_except(every, "_dropped").alias("_kept"))
     return rows.select(
