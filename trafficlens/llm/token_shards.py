@@ -51,7 +51,7 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, rest = [], ids
         for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            ones = (rest >> ids.dtype.type(bit)) & ids.dtype.type(1) == 1
+            ones = (rest & ids.dtype.type(1 << bit)).astype(bool)
             planes.append(np.packbits(ones))
             rest = np.concatenate([rest[~ones], rest[ones]])
         return cls(planes, len(ids))
