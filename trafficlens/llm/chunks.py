@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -101,3 +102,10 @@ class TextEncoder:
             if len(known) > REMEMBERED:
                 for piece in new:
                     del known[piece]
+
+
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file, kept with its known pieces for all tasks
+    of a Python worker."""
+    return TextEncoder(path)

@@ -38,9 +38,9 @@ def _counter(path: str):
             def count(texts):
                 return [len(model.encode(t)) for t in texts]
         else:
-            from trafficlens.llm.chunks import TextEncoder
+            from trafficlens.llm.chunks import text_encoder
 
-            encoder = TextEncoder(path)
+            encoder = text_encoder(path)
 
             def count(texts):
                 return [len(ids) // encoder.dtype.itemsize for ids in encoder.encode(texts)]

@@ -167,9 +167,9 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, doc_id: str = "do
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        from trafficlens.llm.chunks import TextEncoder
+        from trafficlens.llm.chunks import text_encoder
 
-        encoder, part, n = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, n = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = encoder.dtype.type(END_ID).tobytes()
         docs, lengths, ids = [], [], bytearray()
 
