@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from trafficlens.llm import (
     bpe,
+    chunks,
     components,
     decontaminate,
     near_duplicates,
@@ -136,6 +137,14 @@ def test_token_shards(spark, docs, texts, vocabulary, monkeypatch):
     assert by_id(token_shards.read_shards(spark, folder)) == want
 
 
+def test_words_encoded_together_give_the_ids_of_whole_texts(texts, vocabulary, monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED", 100)
+    encoder = chunks.TextEncoder(os.path.join(vocabulary, "byte_bpe_50k.json"))
+    odd = ["a  ", "\n\n b", "it's <|endoftext|> x<|endoftext|>y", "\u00a0x\u3000y", "\u65e5\u672c \u00e9", "x 's 'll  're", "  "]
+    whole = [*odd, *(t or "" for t in texts.values())]
+    assert list(encoder.encode(whole)) == encoder._pack(whole)
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(3).integers(0, 70, 999).astype("<u2")
     docs, lengths, matrix = token_shards.open_shard(token_shards.pack_shard([4, 9], [500, 499], ids))
