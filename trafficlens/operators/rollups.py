@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions import epoch_seconds, processing_instant, utc_date
-from trafficlens.operators.quantiles import exact_quantiles, ranked_values
 from trafficlens.schemas import MEASURE_COLUMNS, ROAD_STATS_COLUMNS
 
 RESOLUTIONS = {"minute": "1 minute", "hour": "1 hour"}
@@ -131,28 +130,30 @@ def ingest_latency(enriched: DataFrame, as_of: AsOf = None) -> DataFrame:
     return grouped.select(F.col("window.start").alias("period"), "denomination", "avg_latency_sec")
 
 
-def hourly_speed_profile(enriched: DataFrame) -> DataFrame:
-    """Exact speed quartiles per segment and UTC hour of day: the typical speed
-    of each segment through the day, for congestion profiles.
+def _hourly_quantiles(enriched: DataFrame, measure: str, probs: list[float]) -> DataFrame:
+    """segment_id, hour_of_day, n and ``q`` (exact quantiles by linear
+    interpolation) of a whole-number measure; NULL values are skipped.
 
-    Quartiles interpolate linearly between neighbouring values; they are
-    ranked per narrow value bucket, so no (segment, hour) group has to sit in
-    one task's memory.
+    ``percentile`` keeps a count for each distinct value. Speeds in km/h and
+    travel times in seconds take few of them, however many readings a segment has.
     """
     micros = F.unix_micros("timestamp")
     hour_of_day = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
-    group = F.struct(F.col("segment_id").alias("segment_id"), hour_of_day.alias("hour_of_day"))
-    quartiles = exact_quantiles(ranked_values(enriched, group, "averagevehiclespeed"), (0.25, 0.5, 0.75))
-    return quartiles.select(
-        F.col("g.segment_id").alias("segment_id"),
-        F.col("g.hour_of_day").alias("hour_of_day"),
-        "n",
-        F.col("q0").alias("q1"),
-        F.col("q1").alias("median"),
-        F.col("q2").alias("q3"),
+    return (
+        enriched.where(F.col(measure).isNotNull())
+        .groupBy("segment_id", hour_of_day.alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.percentile(measure, probs).alias("q"))
     )
 
 
+def hourly_speed_profile(enriched: DataFrame) -> DataFrame:
+    """Exact speed quartiles per segment and UTC hour of day: the typical speed
+    of each segment through the day, for congestion profiles."""
+    quartiles = _hourly_quantiles(enriched, "averagevehiclespeed", [0.25, 0.5, 0.75])
+    named = [F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))]
+    return quartiles.select("segment_id", "hour_of_day", "n", *named)
+
+
 def speed_anomalies(enriched: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Readings much slower than usual for their segment and hour of day: speed
     under ``q1 - whisker * (q3 - q1)`` of :func:`hourly_speed_profile`.
@@ -185,17 +186,14 @@ def travel_time_reliability(enriched: DataFrame) -> DataFrame:
     """Per segment and UTC hour of day: median and 95th-percentile travel time
     (linear interpolation) and their ratio, the buffer a driver must allow
     beyond a typical trip. The ratio is NULL when the median is 0."""
-    micros = F.unix_micros("timestamp")
-    hour_of_day = F.floor(F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
-    group = F.struct(F.col("segment_id").alias("segment_id"), hour_of_day.alias("hour_of_day"))
-    quantiles = exact_quantiles(ranked_values(enriched, group, "traveltime"), (0.5, 0.95))
-    return quantiles.select(
-        F.col("g.segment_id").alias("segment_id"),
-        F.col("g.hour_of_day").alias("hour_of_day"),
+    median, p95 = F.col("q")[0], F.col("q")[1]
+    return _hourly_quantiles(enriched, "traveltime", [0.5, 0.95]).select(
+        "segment_id",
+        "hour_of_day",
         "n",
-        F.col("q0").alias("median_travel_time"),
-        F.col("q1").alias("p95_travel_time"),
-        F.try_divide(F.col("q1"), F.col("q0")).alias("reliability_index"),
+        median.alias("median_travel_time"),
+        p95.alias("p95_travel_time"),
+        F.try_divide(p95, median).alias("reliability_index"),
     )
 
 
@@ -224,22 +222,16 @@ def approx_speed_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_active_segments(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct segments per UTC day and road (HyperLogLog++), with
-    the exact reading count.
+def active_segments(enriched: DataFrame) -> DataFrame:
+    """Distinct segments and readings per UTC day and road.
 
-    Each group keeps a fixed-size sketch, about 12 KB at ``rsd=0.01`` (the
-    precision needed to stay within 5 % for every group, and within 1 for
-    small counts); sketches merge across tasks, so a road with many readings
-    costs no more than a quiet one. With very many small groups, an exact
-    two-step count (distinct day, road and segment, then count) needs less
-    memory.
+    Readings are first counted per day, road and segment, which each task does
+    for its own rows before anything is shuffled. A road has few segments, so
+    this is exact and still moves less than one sketch per day and road.
     """
-    return (
-        enriched.groupBy(utc_date("timestamp").alias("day"), "denomination")
-        .agg(
-            F.approx_count_distinct("segment_id", rsd).alias("active_segments"),
-            F.count(F.lit(1)).alias("readings"),
-        )
-        .select("day", "denomination", "active_segments", "readings")
+    per_segment = enriched.groupBy(utc_date("timestamp").alias("day"), "denomination", "segment_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_segment.groupBy("day", "denomination").agg(
+        F.count("segment_id").alias("active_segments"), F.sum("n").alias("readings")
     )

@@ -143,8 +143,9 @@ def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate active segments per UTC day and road."""
-    return rollups.approx_active_segments(enriched(spark, tables_dir))
+    """Active segments per UTC day and road, well within the error that the
+    report allows: the count is exact."""
+    return rollups.active_segments(enriched(spark, tables_dir))
 
 
 def closed_segment_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ from trafficlens.schemas import STATS_KEYS
 # Keyword arguments of DataStreamWriter.trigger; None means availableNow.
 Trigger = dict
 
+BATCH_COL = "batch_id"  # partition column of tables that keep each micro-batch apart
+
 
 def _trigger(writer, trigger: Trigger | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -93,6 +95,29 @@ def start_keyed_stats_stream(
     return _trigger(writer, trigger).start()
 
 
+def start_stats_changes(
+    stats: DataFrame, changes_dir: str, checkpoint_dir: str, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Run a watermarked aggregation in update mode and store only the keys that
+    each micro-batch changed, under its own ``batch_id``. The cost of a batch
+    follows its changes, not the size of the days it touches, and a replayed
+    batch overwrites itself. :func:`newest_rows` gives the current table."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes_dir}/{BATCH_COL}={batch_id}")
+
+    writer = stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return _trigger(writer, trigger).start()
+
+
+def newest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest stored row of each key (NULLs equal) from the rows of
+    :func:`start_stats_changes`."""
+    values = [c for c in changes.columns if c not in (*keys, BATCH_COL)]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_newest"))
+    return newest.select(*keys, "_newest.*")
+
+
 def tumbling_stats(readings: DataFrame, resolution: str = "minute", delay: str = "2 minutes", as_of=None):
     """Segment statistics per UTC minute or hour with a lateness bound."""
     timed = enrich.enrich_readings(readings).withWatermark("timestamp", delay)
@@ -194,15 +219,17 @@ def start_batch_fragments(
 def provide_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType, str]]) -> None:
     """Create each output folder and register a view of that name over it, with
     its schema (without the partition column of the given unit), before
-    streams start. Call :func:`refresh_tables` to make the views see files
-    written since."""
+    streams start. The unit ``"batch"`` stands for a stats table written by
+    :func:`start_stats_changes`; its view shows the newest row of each key.
+    Call :func:`refresh_tables` to make the views see files written since."""
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name, (path, schema, unit) in tables.items():
         jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         jvm_path.getFileSystem(conf).mkdirs(jvm_path)
-        part = partition_field(unit)
-        full = T.StructType([*schema.fields, part])
-        spark.read.schema(full).parquet(path).drop(part.name).createOrReplaceTempView(name)
+        part = T.StructField(BATCH_COL, T.LongType()) if unit == "batch" else partition_field(unit)
+        stored = spark.read.schema(T.StructType([*schema.fields, part])).parquet(path)
+        table = newest_rows(stored, STATS_KEYS) if unit == "batch" else stored.drop(part.name)
+        table.createOrReplaceTempView(name)
 
 
 def refresh_tables(spark: SparkSession, tables: dict[str, tuple[str, T.StructType, str]]) -> None:
