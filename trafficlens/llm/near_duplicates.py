@@ -171,6 +171,7 @@ def link_documents(
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = keep(filled.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "equal-sets")
     single = filled.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    single = single.dropDuplicates(["doc_id", "set_hash"])
     links = _links(single, texts, shingle, percent)
 
     linked = components(links)

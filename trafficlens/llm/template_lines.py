@@ -3,16 +3,18 @@
 Lines are parsed by a tree of fixed depth: the number of tokens, the leading
 tokens, then the rest in blocks. Tokens that hold a digit are variable fields,
 and so is any one block, so lines that differ only there share a template. A
-template that stands in many different surroundings is boilerplate, and its
-lines are dropped from every document. Copies of a whole text repeat lines in
-the same surroundings, so they are left to document deduplication.
+template found in enough documents that aren't copies of each other is
+boilerplate, and its lines are dropped from every document. Documents are told
+apart by groups of near copies, so what only copies of one text share is left
+to document deduplication.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.llm.near_duplicates import link_documents
 from trafficlens.llm.storage import keep
 from trafficlens.llm.words import row_key, spaced_words, text_of
 
@@ -20,7 +22,9 @@ LEADING = 2  # tokens on the second level of the tree
 BLOCKS = 3  # parts of the rest, one of which may vary
 MIN_TOKENS = 3  # shorter lines recur by chance
 MIN_VARIED = 8  # tokens from which a block may vary
-MIN_PLACES = 5  # different surroundings that make a template boilerplate
+MIN_PLACES = 5  # groups of near copies that make a template boilerplate
+COPY_SHINGLE = 2  # words; copies stay linked when each has 2 % of its words replaced
+FIELD = "<*>"
 
 
 def _templates(tokens: Column) -> Column:
@@ -36,28 +40,45 @@ def _templates(tokens: Column) -> Column:
 
 def parse_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """One row per line that holds a token: doc, line (its number from 0), n
-    (tokens), templates, and place (hash of the leaves of the lines around it)."""
+    (tokens), words (fixed tokens) and templates.
+
+    In lines with variable fields only tokens with a letter count as fixed, so
+    the rows of a table of numbers have none.
+    """
     lines = docs.select(
         row_key(doc_id, text).alias("doc"), F.posexplode(F.split(text_of(text), "\n")).alias("line", "content")
     )
     lines = lines.select("doc", "line", spaced_words(F.col("content")).alias("tokens")).where(F.size("tokens") > 0)
-    fields = F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t))
+    fields = F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
     lines = lines.select("doc", "line", fields.alias("tokens"))
-    lines = lines.select(
+    words = F.size(F.filter("tokens", lambda t: t.rlike(r"\p{L}")))
+    return lines.select(
         "doc",
         "line",
         F.size("tokens").alias("n"),
+        F.when(F.array_contains("tokens", FIELD), words).otherwise(F.size("tokens")).alias("words"),
         _templates(F.col("tokens")).alias("templates"),
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf"),
     )
-    around = Window.partitionBy("doc").orderBy("line")
-    place = F.xxhash64(F.lag("leaf").over(around), F.lead("leaf").over(around))
-    return lines.select("doc", "line", "n", "templates", place.alias("place"))
 
 
-def boilerplate_templates(lines: DataFrame, min_places: int = MIN_PLACES) -> DataFrame:
-    """The templates found in at least ``min_places`` different surroundings."""
-    places = lines.where(F.col("n") >= MIN_TOKENS).select(F.explode("templates").alias("template"), "place").distinct()
+def copy_groups(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """node, place for the documents that have near copies: the hash of a
+    document's key and that of its group."""
+    nodes = docs.select(F.xxhash64(row_key(doc_id, text)).alias("doc_id"), text_of(text).alias("text"))
+    linked = link_documents(nodes, shingle=COPY_SHINGLE).where("not kept")
+    return linked.select(F.col("doc_id").alias("node"), F.col("component_id").alias("place")).distinct()
+
+
+def boilerplate_templates(lines: DataFrame, copies: DataFrame, min_places: int = MIN_PLACES) -> DataFrame:
+    """The templates found in at least ``min_places`` groups of near copies; a
+    document without copies is a group of its own."""
+    lines = lines.where(F.col("n") >= MIN_TOKENS).withColumn("node", F.xxhash64("doc")).join(copies, "node", "left")
+    places = lines.select(
+        F.coalesce("place", "node").alias("place"), "n", "words", F.posexplode("templates").alias("varied", "template")
+    )
+    # A varied block may have held as many of the words as fit in it.
+    block = F.when(F.col("varied") > 0, F.ceil((F.col("n") - LEADING) / BLOCKS)).otherwise(0)
+    places = places.where(F.col("words") > block).select("template", "place").distinct()
     return places.groupBy("template").count().where(F.col("count") >= min_places).select("template")
 
 
@@ -72,7 +93,8 @@ def drop_boilerplate(
     results, whatever their number.
     """
     lines = keep(parse_lines(docs, doc_id, text), "lines")
-    templates = keep(boilerplate_templates(lines, min_places), "boilerplate")
+    copies = keep(copy_groups(docs, doc_id, text), "copy-groups")
+    templates = keep(boilerplate_templates(lines, copies, min_places), "boilerplate")
     found = lines.where(F.col("n") >= MIN_TOKENS).select("doc", "line", F.explode("templates").alias("template"))
     found = found.join(templates, "template", "left_semi").groupBy("doc")
     found = keep(found.agg(F.sort_array(F.collect_set("line")).alias("dropped")), "dropped-lines")
