@@ -35,3 +35,11 @@ def test_all_lines_of_a_notice_go(spark):
     notice = "all rights are reserved\nno part may be copied\nwithout our written consent\nask the office first"
     texts = [(prose(rng, 40), f"{i} {i + 1} {i * i}\n{prose(rng, 30)}") for i in range(8)]
     assert cleaned(spark, [f"{a}\n{notice}\n{b}" for a, b in texts]) == [f"{a}\n{b}" for a, b in texts]
+
+
+def test_a_long_passage_in_two_texts_goes(spark):
+    # Made up for the test: a long and a short line, each in two different texts.
+    rng = random.Random(8)
+    passage, short = prose(rng, 55), prose(rng, 6)
+    texts = [(prose(rng, 90), prose(rng, 70)) for _ in range(2)]
+    assert cleaned(spark, [f"{a}\n{passage}\n{short}\n{b}" for a, b in texts]) == [f"{a}\n{short}\n{b}" for a, b in texts]

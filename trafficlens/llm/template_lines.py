@@ -23,6 +23,7 @@ BLOCKS = 3  # parts of the rest, one of which may vary
 MIN_TOKENS = 3  # shorter lines recur by chance
 MIN_VARIED = 8  # tokens from which a block may vary
 MIN_PLACES = 5  # groups of near copies that make a template boilerplate
+LONG = 20  # fixed tokens that don't recur by chance, so two groups are enough
 COPY_SHINGLE = 2  # words; copies stay linked when each has 2 % of its words replaced
 FIELD = "<*>"
 
@@ -70,16 +71,19 @@ def copy_groups(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def boilerplate_templates(lines: DataFrame, copies: DataFrame, min_places: int = MIN_PLACES) -> DataFrame:
-    """The templates found in at least ``min_places`` groups of near copies; a
-    document without copies is a group of its own."""
+    """The templates found in at least ``min_places`` groups of near copies, or
+    in two if they are long; a document without copies is a group of its own."""
     lines = lines.where(F.col("n") >= MIN_TOKENS).withColumn("node", F.xxhash64("doc")).join(copies, "node", "left")
     places = lines.select(
         F.coalesce("place", "node").alias("place"), "n", "words", F.posexplode("templates").alias("varied", "template")
     )
     # A varied block may have held as many of the words as fit in it.
     block = F.when(F.col("varied") > 0, F.ceil((F.col("n") - LEADING) / BLOCKS)).otherwise(0)
-    places = places.where(F.col("words") > block).select("template", "place").distinct()
-    return places.groupBy("template").count().where(F.col("count") >= min_places).select("template")
+    places = places.withColumn("words", F.col("words") - block).where("words > 0")
+    places = places.groupBy("template", "place").agg(F.max("words").alias("words"))
+    found = places.groupBy("template").agg(F.count("*").alias("places"), F.max("words").alias("words"))
+    enough = F.when(F.col("words") >= LONG, min(2, min_places)).otherwise(min_places)
+    return found.where(F.col("places") >= enough).select("template")
 
 
 def drop_boilerplate(
