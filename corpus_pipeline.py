@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trafficlens.llm import bpe, decontaminate, near_duplicates, quality, template_lines
 from trafficlens.llm.jobs import RANKS, tokenizer_file
 from trafficlens.llm.storage import keep, select_rows
+from trafficlens.llm.words import text_of
 from trafficlens.plans.tables import read_table
 
 
@@ -29,9 +30,17 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    linked = near_duplicates.link_documents(docs)
-    return docs.join(linked.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, one with the least id.
+
+    Rows are linked by a key of id and text, so neither repeated rows nor
+    different texts under one id go by the id alone.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", text_of("text")))
+    linked = near_duplicates.link_documents(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id")
+    ids = keyed.select("_key", "doc_id").distinct()
+    least = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_key"))
+    kept = linked.distinct().join(ids, "_key").groupBy("component_id").agg(least.alias("least")).select("least._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
