@@ -10,6 +10,7 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NUMBER = re.compile(r"[-_]*[0-9]+(?!\S)")  # at the end of a name, as in ad-3
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -18,13 +19,16 @@ INLINE = set(
 )
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}  # hold no tags
 MAIN = {"article", "main"}
-# Elements around the main text, and words in class, id and role that mark such parts.
+WHOLE = {"html", "body"} | MAIN  # their names describe the page, not a part beside the text
+# Elements around the main text, and names in class, id and role that mark such parts.
 ASIDE = RAW | set("head nav footer aside form button select dialog menu template noscript svg object canvas".split())
-ASIDE_WORDS = set(
+ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsored sponsor promo promotion menu nav navbar "
     "navigation breadcrumb breadcrumbs footer masthead sidebar widget cookie cookies consent notice notices popup "
     "modal newsletter subscribe subscription comment comments disqus reply replies share sharing social related "
-    "toolbar search login signup complementary contentinfo".split()
+    "toolbar search login signup complementary contentinfo ad-banner ad-slot ad-container cookie-banner cookie-notice "
+    "cookie-consent site-footer page-footer site-header main-nav main-menu main-navigation site-navigation comments-area "
+    "comment-list comment-form comment-respond share-buttons social-share social-links related-posts widget-area".split()
 )
 
 
@@ -40,8 +44,10 @@ class Block:
 def _is_aside(name: str, attributes: str, inside_main: bool) -> bool:
     if name in ASIDE or name == "header" and not inside_main:
         return True
+    if name in WHOLE:
+        return False
     marks = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))) if "=" in attributes else ""
-    return bool(marks) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+    return bool(marks) and not ASIDE_NAMES.isdisjoint(_NUMBER.sub("", marks.lower()).replace("_", "-").split())
 
 
 def page_blocks(html: str) -> list[Block]:
