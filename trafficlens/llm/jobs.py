@@ -18,16 +18,22 @@ from trafficlens.llm import (
     page_text,
     quality,
     repeated_passages,
+    source_divergence,
+    source_mix,
     template_lines,
+    token_alignment,
     token_counts,
     token_shards,
     url_filter,
 )
+from trafficlens.llm.storage import keep
+from trafficlens.llm.words import text_of
 from trafficlens.plans.tables import read_table
 from trafficlens.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 512  # longest text that fits a training sequence
 
 URL_RULES = [
@@ -121,3 +127,26 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every stored page."""
     extracted = page_text.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return extracted.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into the training mix."""
+    docs = read_table(spark, tables_dir, "documents")
+    words = F.regexp_count(text_of("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    sized = keep(docs.select("doc_id", "source", words.alias("size")), "document-sizes")
+    return source_mix.mix_sources(sized).select("row.doc_id", "row.size", "source_size", "target", "taken")
+
+
+def compare_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file(TOKENIZER), tokenizer_file(PIECES))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    weighed = token_alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return weighed.select("row.doc_id", *counts, "groups_sha256")
+
+
+def compare_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and by which words."""
+    return source_divergence.compare_sources(read_table(spark, tables_dir, "documents"))
