@@ -1,10 +1,10 @@
 """Which words set a source apart from the other sources of its language.
 
-Each task counts the terms of its documents and stores them with a digest of 64
-bits. Only the digests are shuffled and counted. The terms themselves are read
-again for digests that occur in enough documents: the least and the greatest
-term of a digest differ exactly where several terms share it, and those are then
-counted apart. Results get their text at the very end.
+Each task counts the terms of its documents and stores them by a digest of 64
+bits; a term is spelled out once in a task. Only the digests are shuffled and
+counted. Terms are read again for digests that occur in enough documents: the
+least and the greatest term of a digest differ exactly where several terms share
+it, and those are then counted apart. Results get their text at the very end.
 """
 
 from __future__ import annotations
@@ -47,20 +47,24 @@ def _parts(text: bytes) -> Iterator[list[bytes]]:
         start = stop
 
 
-def _counter(digest: Callable[[bytes], int]):
+def _counter(digest: Callable[[bytes], int], spell_all: bool = False):
     """Turns (lang, source, text) into the counts of each task. A row without a
-    term stands for the group itself."""
+    digest stands for the group itself. Without ``spell_all`` only the first of
+    the counts that are passed on together has the term's text."""
 
     def rows(held: dict) -> Iterator[pa.RecordBatch]:
+        spelled: set[bytes] = set()
         for (lang, source), (uses, docs) in held.items():
             terms = list(uses)
+            texts = terms if spell_all else [None if t in spelled else t for t in terms]
+            spelled.update(terms)
             columns = [
                 pa.array([lang] * (len(terms) + 1), pa.string()),
                 pa.array([source] * (len(terms) + 1), pa.string()),
                 pa.array([None, *map(digest, terms)], pa.int64()),
                 pa.array([0, *uses.values()], pa.int64()),
                 pa.array([0, *map(docs.__getitem__, terms)], pa.int64()),
-                pa.array([None, *terms], pa.binary()).cast(pa.string()),
+                pa.array([None, *texts], pa.binary()).cast(pa.string()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "digest", "n", "docs", "term"])
 
@@ -115,23 +119,15 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["lang", "one", "other", "value"])
 
 
-def _count_apart(counts: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """Uses of each frequent term per source and in its language, and the text of
-    each digest. ``apart`` holds the term where its digest has several, else ''."""
-    used = counts.where(F.col("digest").isNotNull())
-    often = used.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    often = keep(often.select("lang", "digest"), "frequent-digests")
-    texts = used.select("lang", "digest", "term").join(often, ["lang", "digest"], "left_semi")
-    texts = texts.groupBy("lang", "digest").agg(F.min("term").alias("text"), F.max("term").alias("last"))
-    texts = keep(texts, "digest-texts")
-    shared = texts.where(F.col("text") != F.col("last")).select("lang", "digest", F.lit(True).alias("shared"))
-    single = used.join(shared, ["lang", "digest"], "left").join(often, ["lang", "digest"], "left_semi")
-    single = single.withColumn("apart", F.when(F.col("shared"), F.col("term")).otherwise(F.lit("")))
-    by_source = single.groupBy("source", *TERM_KEY).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    by_source = keep(by_source, "source-terms")
-    by_lang = by_source.groupBy(*TERM_KEY).agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-    by_lang = by_lang.where(F.col("docs") >= min_docs).drop("docs")
-    return keep(by_source.drop("docs").join(by_lang, TERM_KEY), "kept-terms"), texts
+def _frequent(counts: DataFrame, apart: Column, min_docs: int) -> DataFrame:
+    """Uses of each frequent term in its source (n) and in its language (lang_n)."""
+    used = counts.where(F.col("digest").isNotNull()).select("lang", "source", "digest", apart.alias("apart"), "n", "docs")
+    # Dealt by the digest alone, so that both sums need one shuffle.
+    by_source = used.repartition("digest").groupBy("source", *TERM_KEY)
+    by_source = by_source.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    in_lang = Window.partitionBy(*TERM_KEY)
+    totals = {"lang_n": F.sum("n").over(in_lang), "docs": F.sum("docs").over(in_lang)}
+    return by_source.withColumns(totals).where(F.col("docs") >= min_docs).drop("docs")
 
 
 def compare_sources(
@@ -159,7 +155,14 @@ def compare_sources(
     """
     given = docs.select(text_of(lang).alias("lang"), text_of(source).alias("source"), text_of(text).alias("text"))
     counts = keep(given.mapInArrow(_counter(digest), COUNTS_SCHEMA), "term-counts")
-    kept, texts = _count_apart(counts, min_docs)
+    kept = keep(_frequent(counts, F.lit(""), min_docs), "frequent-terms")
+    texts = counts.where(F.col("term").isNotNull()).join(kept.select("digest").distinct(), "digest", "left_semi")
+    texts = keep(texts.groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last")), "term-texts")
+    shared = texts.where(F.col("text") != F.col("last"))
+    if not shared.isEmpty():
+        spelled = given.mapInArrow(_counter(digest, spell_all=True), COUNTS_SCHEMA).join(shared, "digest", "left_semi")
+        split = _frequent(spelled, F.col("term"), min_docs)
+        kept = keep(kept.join(shared, "digest", "left_anti").unionByName(split), "frequent-terms")
 
     langs = kept.select(*TERM_KEY, "lang_n").distinct()
     langs = langs.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
@@ -190,7 +193,7 @@ def compare_sources(
     highest = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     leading = more.withColumn("rank", F.rank().over(highest)).where(F.col("rank") <= top)
     term = F.when(F.col("apart") == "", F.col("text")).otherwise(F.col("apart"))
-    terms = leading.join(texts, ["lang", "digest"]).select(
+    terms = leading.join(texts, "digest").select(
         "lang", "source", F.lit("term").alias("part"), term.alias("item"), "value"
     )
     in_order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
