@@ -12,6 +12,12 @@ AS_OF = "2025-04-07T00:00:00Z"
 
 # job, statement, ordering column index (or None), descending
 CASES = {
+    "consolidate_road_history": (
+        stats.consolidate_road_history,
+        reference_sql.CONSOLIDATE_ROAD_HISTORY,
+        None,
+        False,
+    ),
     "parse_event_time": (readings.parse_event_time, reference_sql.PARSE_EVENT_TIME, None, False),
     "minute_period": (readings.minute_period, reference_sql.MINUTE_PERIOD, None, False),
     "speed_category": (readings.speed_category, reference_sql.SPEED_CATEGORY, None, False),

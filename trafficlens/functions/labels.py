@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Map colour of each traffic status; any other status is gray.
 STATUS_COLORS = {"freeFlow": "green", "heavy": "orange", "congested": "red"}
 DEFAULT_COLOR = "gray"
+# Status texts that mean a closed road, and a congested one (matched ignoring case).
+CLOSED_LABELS = ("closed", "fermé")
+CONGESTED_LABELS = ("congested", "congestionné")
+UNKNOWN_LABEL = "unknown"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,6 +33,16 @@ def speed_category(speed: Column | str, low: int = 30, high: int = 70, null_labe
     )
 
 
+def is_congested(status: Column | str) -> Column:
+    """Whether a status means congestion, whatever its case."""
+    return F.lower(_col(status)).isin(*CONGESTED_LABELS)
+
+
+def is_known_status(status: Column | str) -> Column:
+    """Whether a status says anything: neither NULL nor ``unknown``."""
+    return F.coalesce(F.lower(_col(status)) != UNKNOWN_LABEL, F.lit(False))
+
+
 def map_color(status: Column | str) -> Column:
     """Map colour of a traffic status, exact match, gray otherwise."""
     s = _col(status)

@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions import capitalize_first
+from trafficlens.functions.labels import CLOSED_LABELS, CONGESTED_LABELS
 
-# Status texts that mean a closed road, and a congested one (matched ignoring case).
-CLOSED_LABELS = ("closed", "fermé")
-CONGESTED_LABELS = ("congested", "congestionné")
 # Category reported when there are no readings at all.
 NO_CATEGORY = "Inconnu"
 

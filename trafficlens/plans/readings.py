@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlens.functions import event_time
-from trafficlens.operators import enrich, rollups, snapshot, views
+from trafficlens.functions import event_time, processing_instant
+from trafficlens.operators import enrich, forecast, rollups, snapshot, views
 from trafficlens.plans.tables import TRAFFIC_READINGS, read_table
 from trafficlens.session import work_dir
 
@@ -171,3 +171,10 @@ def top_congested_segments(
     ``threshold``."""
     minute = rollups.segment_stats(enriched(spark, tables_dir), "minute", as_of=as_of)
     return views.top_congested_roads(minute, threshold, k)
+
+
+def forecast_segment_speeds(
+    spark: SparkSession, tables_dir: str, cutoff="2025-03-31T00:00:00Z", zone: str = "Europe/Paris"
+) -> DataFrame:
+    """Expected speed of each segment in every hour of the week from ``cutoff`` on."""
+    return forecast.forecast_speeds(enriched(spark, tables_dir), processing_instant(cutoff), zone)

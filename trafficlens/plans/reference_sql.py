@@ -351,6 +351,24 @@ SELECT min(period) AS first_period, max(period) AS last_period FROM archived_sta
 WHERE resolution = {resolution} AND denomination = {road}
 """
 
+# All grains and fragments of a road's stats merged into one row.
+CONSOLIDATE_ROAD_HISTORY = """
+WITH r AS (SELECT DISTINCT * FROM archived_stats WHERE count >= 1),
+m AS (SELECT *, sum(count * avg_speed) OVER w / sum(CASE WHEN avg_speed IS NOT NULL THEN count END) OVER w AS mean,
+        CASE WHEN avg_speed IS NOT NULL THEN count END AS n
+      FROM r WINDOW w AS (PARTITION BY resolution, period, denomination)),
+d AS (SELECT *, (CASE WHEN n = 1 THEN 0 ELSE (n - 1) * stddev_speed * stddev_speed END)
+        + n * (avg_speed - mean) * (avg_speed - mean) AS squares FROM m)
+SELECT resolution, period, denomination, any_value(mean) AS avg_speed, min(min_speed) AS min_speed,
+  max(max_speed) AS max_speed,
+  CASE WHEN sum(n) >= 2 AND count(squares) = count(n) THEN sqrt(sum(squares) / (sum(n) - 1)) END AS stddev_speed,
+  sum(count * avg_travel_time) / sum(CASE WHEN avg_travel_time IS NOT NULL THEN count END) AS avg_travel_time,
+  sum(count * avg_reliability) / sum(CASE WHEN avg_reliability IS NOT NULL THEN count END) AS avg_reliability,
+  sum(count * avg_latency_sec) / sum(CASE WHEN avg_latency_sec IS NOT NULL THEN count END) AS avg_latency_sec,
+  CAST(sum(count) AS BIGINT) AS count
+FROM d GROUP BY resolution, period, denomination
+"""
+
 
 def sql_text(value: str) -> str:
     """A SQL text literal."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.functions import processing_instant
-from trafficlens.operators import history, views
+from trafficlens.operators import consolidate, history, views
 from trafficlens.operators.snapshot import latest_snapshot
 from trafficlens.plans.tables import ARCHIVED_STATS, WAREHOUSE_FACTS, read_table
 
@@ -107,3 +107,9 @@ def distinct_statuses(
 def speed_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot summary of minute average speeds per status."""
     return history.speed_box_stats(stats(spark, tables_dir, "minute"))
+
+
+def consolidate_road_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per resolution, period and road from the fragments, replays and
+    grains that the stored stats hold."""
+    return consolidate.consolidate_roads(read_table(spark, tables_dir, ARCHIVED_STATS))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions import coordinates_json, speed_category, utc_floor
-from trafficlens.operators import enrich, history, rollups, views
+from trafficlens.operators import audit, enrich, history, road_names, rollups, views
 from trafficlens.operators.upsert import write_partitioned
 from trafficlens.plans.tables import ARCHIVED_STATS, TRAFFIC_READINGS, WAREHOUSE_FACTS, read_table
 from trafficlens.schemas import FACT_COLUMNS
@@ -150,3 +150,17 @@ def warehouse_query(spark: SparkSession, tables_dir: str, sql: str = ROAD_ACTIVI
     """Run a caller's SQL over the fact and stats tables."""
     tables = {name: read_table(spark, tables_dir, name) for name in (WAREHOUSE_FACTS, ARCHIVED_STATS)}
     return run_sql(spark, sql, tables)
+
+
+def audit_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts against the landed readings per day: how many keys match, have
+    changed, were lost on the way or have no reading."""
+    readings = enrich.enrich_readings(read_table(spark, tables_dir, TRAFFIC_READINGS))
+    return audit.audit_facts(read_table(spark, tables_dir, WAREHOUSE_FACTS), enrich.map_features(readings))
+
+
+def unify_road_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one name of every spelling of a road in the feed and the warehouse."""
+    tables = (TRAFFIC_READINGS, ARCHIVED_STATS, WAREHOUSE_FACTS)
+    feed, stats, facts = (read_table(spark, tables_dir, name).select("denomination") for name in tables)
+    return road_names.unify_names(feed.unionByName(stats).unionByName(facts))
