@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.functions import event_time, processing_instant
-from trafficlens.operators import enrich, forecast, rollups, snapshot, views
+from trafficlens.operators import enrich, forecast, neighbours, rollups, snapshot, views
 from trafficlens.plans.tables import TRAFFIC_READINGS, read_table
-from trafficlens.session import work_dir
+from trafficlens.session import stored, work_dir
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,3 +178,20 @@ def forecast_segment_speeds(
 ) -> DataFrame:
     """Expected speed of each segment in every hour of the week from ``cutoff`` on."""
     return forecast.forecast_speeds(enriched(spark, tables_dir), processing_instant(cutoff), zone)
+
+
+def neighbouring_segments(spark: SparkSession, tables_dir: str, max_distance: float = 200.0) -> DataFrame:
+    """Segments whose lines are at most ``max_distance`` metres apart."""
+    return neighbours.neighbouring_segments(readings(spark, tables_dir), max_distance)
+
+
+def congestion_spread(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """How often a segment's congestion is followed by that of a neighbour."""
+    pairs = stored(neighbouring_segments(spark, tables_dir), "neighbours")
+    onsets = stored(neighbours.congestion_onsets(enriched(spark, tables_dir)), "onsets")
+    return neighbours.congestion_spread(onsets, pairs, minutes)
+
+
+def traffic_jams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected stretches of congested segments in each hour."""
+    return neighbours.traffic_jams(enriched(spark, tables_dir), neighbouring_segments(spark, tables_dir))

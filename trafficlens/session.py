@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers building a session may apply them.
 # Shuffles start wide (initialPartitionNum) and adaptive execution coalesces
@@ -52,3 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of a job under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/trafficlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new work folder and read back, so that several uses
+    compute it once and a lost executor doesn't repeat it."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
