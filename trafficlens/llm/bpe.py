@@ -2,7 +2,9 @@
 
 Long texts are cut before white space that follows a visible character: the
 split pattern never matches across such a place, so the ids stay the same while
-no single call sees the whole text. Decoding joins the raw bytes of the ids.
+no single call sees the whole text. Very long runs of white space, on which the
+split pattern would run out of stack, are encoded as the one piece that it makes
+of them. Decoding joins the raw bytes of the ids.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 LONG = 1 << 16  # characters in one call
 # Characters x1c to x1f are white space to Python only.
+LONG_SPACE = 1 << 12  # white space in a row that is encoded apart
+# The characters that the split pattern takes for white space.
+_SPACE = "[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
 _CUT = re.compile(r"(?<=\S)(?=[ \t-\r])(?<![\x1c-\x1f])")
 
 
@@ -36,6 +41,20 @@ def split_long(text: str, length: int = LONG) -> Iterator[str]:
     yield text[start:]
 
 
+def split_spaces(text: str, length: int = LONG_SPACE) -> Iterator[tuple[str, bool]]:
+    """The text in parts, and whether each is a run of at least ``length`` white
+    space characters. Before a word the last of them is left to the part behind it,
+    as the split pattern does."""
+    start = 0
+    if len(text) > length:
+        for run in re.finditer(f"{_SPACE}{{{length},}}", text):
+            stop = run.end() - (run.end() < len(text))
+            yield text[start : run.start()], False
+            yield text[run.start() : stop], True
+            start = stop
+    yield text[start:], False
+
+
 class BytePairCodec:
     """Encodes texts to ids and decodes ids to bytes by a rank file: one
     base64-coded token and its rank on each line."""
@@ -46,9 +65,13 @@ class BytePairCodec:
         with open(ranks, "rb") as lines:
             tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding(ranks, pat_str=pattern, mergeable_ranks=tokens, special_tokens={})
+        self._whole = tiktoken.Encoding(f"{ranks}, whole", pat_str="(?s).+", mergeable_ranks=tokens, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        parts = [self._encoding.encode_ordinary(part) for part in split_long(text)]
+        parts = []
+        for part, is_space in split_spaces(text):
+            encode = self._whole.encode_ordinary if is_space else self._encoding.encode_ordinary
+            parts += map(encode, [part] if is_space else split_long(part))
         return parts[0] if len(parts) == 1 else [i for part in parts for i in part]
 
     def decode(self, ids: list[int]) -> bytes:
