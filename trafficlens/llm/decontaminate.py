@@ -1,10 +1,10 @@
 """Benchmark decontamination with a positional inverted index.
 
-The index holds a posting (term, document, position) for every occurrence of a
-benchmark term in the training documents. Each window of an item is searched
-from its rarest term: the postings, shifted by the term's place in the item,
-are intersected with those of the next rarest term. What is left is compared
-word by word, which gives the exact passages.
+Benchmark terms are counted in the training documents first. Each window of an
+item is searched from its two rarest terms, so the index holds postings (term,
+document, position) for these alone. The postings of the rarest one, shifted by
+the term's place in the item, are intersected with those of the other. What is
+left is compared word by word, which gives the exact passages.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def _terms(words: DataFrame) -> DataFrame:
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Postings doc_id, position, term_id of ``docs`` (doc_id, words) for
+    """Postings term_id, doc_id, position of ``docs`` (doc_id, words) for
     ``terms`` (term, term_id), stored in the shared work folder.
 
     Each file covers the documents of one task, so building it moves no rows.
@@ -113,8 +113,11 @@ def find_passages(
     items = keep(items.agg(F.first("words").alias("words"), F.collect_list("item_id").alias("item_ids")), "items")
     terms = keep(_terms(items).select("term", F.xxhash64("term").alias("term_id")).distinct(), "item-terms")
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    index = build_index(texts.select("doc_id", letter_words(F.col("text")).alias("words")), terms)
-    anchors = keep(_anchors(items, terms, index.groupBy("term_id").count(), window), "item-anchors")
+    texts = texts.select("doc_id", letter_words(F.col("text")).alias("words"))
+    counts = keep(_terms(texts).groupBy("term").count().join(terms, "term").select("term_id", "count"), "term-counts")
+    anchors = keep(_anchors(items, terms, counts, window), "item-anchors")
+    searched = anchors.select(F.explode(F.array("term_id", "next_id")).alias("term_id")).distinct()
+    index = build_index(texts, keep(terms.join(searched, "term_id"), "searched-terms"))
 
     rarest = index.join(anchors, "term_id").select(
         "item", "doc_id", (F.col("position") - F.col("at")).alias("start"), "next_id", "next_at"
@@ -137,8 +140,9 @@ def find_passages(
     )
     found = keep(found.withColumnRenamed("doc_id", "_doc_id"), "passage-candidates")
 
+    # Candidates grow with the documents, so they are merged at every size.
     rows = docs.select(F.struct("*").alias("row"))
-    rows = rows.join(found, F.col(f"row.{doc_id}").eqNullSafe(F.col("_doc_id")), "left")
+    rows = rows.join(found.hint("merge"), F.col(f"row.{doc_id}").eqNullSafe(F.col("_doc_id")), "left")
     rows = rows.select("row", letter_words(text_of(f"row.{text}")).alias("_words"), "_found", "_near")
     none = F.array()
     return rows.select(

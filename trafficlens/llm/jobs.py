@@ -120,6 +120,7 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_removed",
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.try_validate_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
