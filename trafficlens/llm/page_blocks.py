@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
+import xxhash
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_NUMBER = re.compile(r"[-_]*[0-9]+(?!\S)")  # at the end of a name, as in ad-3
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -20,97 +22,161 @@ INLINE = set(
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}  # hold no tags
 MAIN = {"article", "main"}
 WHOLE = {"html", "body"} | MAIN  # their names describe the page, not a part beside the text
-# Elements around the main text, and names in class, id and role that mark such parts.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}  # all that a head can hold
+# Elements around the main text, and words in class, id and role that mark such parts.
 ASIDE = RAW | set("head nav footer aside form button select dialog menu template noscript svg object canvas".split())
-ASIDE_NAMES = set(
-    "ad ads advert adverts advertisement advertising banner sponsored sponsor promo promotion menu nav navbar "
-    "navigation breadcrumb breadcrumbs footer masthead sidebar widget cookie cookies consent notice notices popup "
-    "modal newsletter subscribe subscription comment comments disqus reply replies share sharing social related "
-    "toolbar search login signup complementary contentinfo ad-banner ad-slot ad-container cookie-banner cookie-notice "
-    "cookie-consent site-footer page-footer site-header main-nav main-menu main-navigation site-navigation comments-area "
-    "comment-list comment-form comment-respond share-buttons social-share social-links related-posts widget-area".split()
+ASIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies disqus footer login masthead menu menubar modal nav navbar "
+    "navigation newsletter notice notices popup promo promotion related replies reply search share sharing sidebar "
+    "signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+_DENIAL = {"no", "not", "has", "have", "with", "without", "hide", "is"}  # has-sidebar describes what holds it
+CLEAR = 10  # a part with this many times the text of all unmarked ones holds the page's own text
+
+
+@dataclass
+class Part:
+    """A marked element. It counts as beside the text unless it holds the text."""
+
+    outer: Part | None
+    by_name: bool  # marked by a name or as a form, which may surround the whole page
+    chars: int = 0
+    holds_text: bool = False
 
 
 @dataclass(frozen=True)
 class Block:
-    path: str  # open elements from the outermost to the innermost, inline ones left out
+    path: int  # tells apart by the open elements, inline ones left out
     text: str  # white space runs as one space
     main: bool  # inside an article or main element
     aside: bool  # inside a part that isn't main text
     link_chars: int  # characters of the text inside links
 
 
-def _is_aside(name: str, attributes: str, inside_main: bool) -> bool:
+def _names_aside(attributes: str) -> bool:
+    for quoted in _NAMES.findall(attributes) if "=" in attributes else ():
+        for name in "".join(quoted).split():
+            words = [w for w in re.split(r"[-_0-9]+|(?<=[a-z])(?=[A-Z])", name) if w]
+            ends = {words[0].lower(), words[-1].lower()} if words else set()
+            if ends & ASIDE_WORDS and not ends & _DENIAL:
+                return True
+    return False
+
+
+def _mark(name: str, attributes: str, inside_main: bool, outer: Part | None) -> Part | None:
+    """The innermost marked part that an element belongs to."""
     if name in ASIDE or name == "header" and not inside_main:
-        return True
-    if name in WHOLE:
-        return False
-    marks = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))) if "=" in attributes else ""
-    return bool(marks) and not ASIDE_NAMES.isdisjoint(_NUMBER.sub("", marks.lower()).replace("_", "-").split())
+        return Part(outer, name == "form")
+    return Part(outer, True) if name not in WHOLE and _names_aside(attributes) else outer
+
+
+def _holding(part: Part | None) -> None:
+    while part and not part.holds_text:
+        part.holds_text = True
+        part = part.outer
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks that hold text, in page order.
 
-    Any element but an inline one ends a block. Missing end tags are supplied
-    as browsers do for paragraphs and list items; the end closes the rest.
+    Any element but an inline one ends a block. Missing end tags are supplied as
+    browsers do for the head, paragraphs and list items; the end closes the rest.
+    A marked part that surrounds the first article, or nearly all text of a page
+    without one, doesn't count as beside it.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, path, main, aside
-    blocks: list[Block] = []
+    # Name, path, whether inside the main element, marked part, whether inside a link.
+    stack: list[tuple[str, int, bool, Part | None, bool]] = [("", 0, False, None, False)]
+    opened = Counter()
+    found: list[tuple[int, str, bool, Part | None, int]] = []
+    marked: list[Part] = []
     parts: list[str] = []
     links = at = 0
+    has_main = False
 
     def text(end: int) -> None:
         nonlocal links
         if end > at:
             parts.append(unescape(html[at:end]))
-            if any(name == "a" for name, *_ in stack):
+            if stack[-1][0] == "head" and not parts[-1].isspace():
+                leave(len(stack) - 1)
+            if stack[-1][4]:
                 links += len(parts[-1])
 
     def close() -> None:
         nonlocal links
         if content := " ".join("".join(parts).split()):
-            _, path, main, aside = stack[-1]
-            blocks.append(Block(path, content, main, aside, min(links, len(content))))
+            _, path, main, part, _ = stack[-1]
+            found.append((path, content, main, part, min(links, len(content))))
+            if part:
+                part.chars += len(content)
         parts.clear()
         links = 0
 
+    def leave(depth: int) -> None:
+        opened.subtract(name for name, *_ in stack[depth:])
+        del stack[depth:]
+
     while tag := _TAG.search(html, at):
         text(tag.start())
         at = tag.end()
         if not tag[2]:
             continue
-        name, inline = tag[2].lower(), tag[2].lower() in INLINE
+        name = tag[2].lower()
+        inline = name in INLINE
         if name == "br":
             parts.append(" ")
             continue
-        if not inline or _is_aside(name, tag[3], stack[-1][2]):
-            close()
         if tag[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    if inline and stack[depth][3] != stack[depth - 1][3]:
-                        close()
-                    del stack[depth:]
-                    break
-                if inline and stack[depth][0] not in INLINE:
-                    break
+            if not inline:
+                close()
+            depth = len(stack) - 1 if opened[name] else 0
+            while depth and stack[depth][0] != name and not (inline and stack[depth][0] not in INLINE):
+                depth -= 1
+            if depth and stack[depth][0] == name:
+                if inline and stack[depth][3] is not stack[depth - 1][3]:
+                    close()
+                leave(depth)
             continue
+        if stack[-1][0] == "head" and name not in HEAD:
+            close()
+            leave(len(stack) - 1)
+        _, path, main, outer, in_link = stack[-1]
+        part = _mark(name, tag[3], main, outer)
+        if not inline or part is not outer:
+            close()
         if name in VOID:
             continue
         if not inline:
-            while stack[-1][0] in INLINE:
-                stack.pop()
-            if stack[-1][0] == "p" or stack[-1][0] == name and name in ("li", "dt", "dd", "option", "tr", "td", "th"):
-                stack.pop()
-        _, path, main, aside = stack[-1]
-        aside = aside or _is_aside(name, tag[3], main)
-        stack.append((name, path if inline else f"{path}/{name}", main or name in MAIN, aside))
+            depth = len(stack)
+            while stack[depth - 1][0] in INLINE:
+                depth -= 1
+            above = stack[depth - 1][0]
+            if above == "p" or above == name and name in ("li", "dt", "dd", "option", "tr", "td", "th"):
+                depth -= 1
+            if depth < len(stack):
+                leave(depth)
+                _, path, main, outer, in_link = stack[-1]
+                part = _mark(name, tag[3], main, outer)
+            path = xxhash.xxh3_64_intdigest(f"{path}/{name}")
+        if part is not outer:
+            marked.append(part)
+        if name in MAIN and not has_main:
+            has_main = True
+            _holding(part)
+        opened[name] += 1
+        stack.append((name, path, main or name in MAIN, part, in_link or name == "a"))
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
-            stack.pop()
+            leave(len(stack) - 1)
     text(len(html))
     close()
-    return blocks
+    free = sum(len(content) for _, content, _, part, _ in found if part is None or part.holds_text)
+    for part in marked if not has_main else ():
+        if part.by_name and part.chars > CLEAR * free:
+            _holding(part)
+    beside: dict[int, bool] = {}
+    for part in marked:  # outer parts come first
+        beside[id(part)] = not part.holds_text or part.outer is not None and beside[id(part.outer)]
+    return [Block(path, content, main, part is not None and beside[id(part)], n) for path, content, main, part, n in found]
