@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -65,13 +65,22 @@ class BytePairCodec:
         with open(ranks, "rb") as lines:
             tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding(ranks, pat_str=pattern, mergeable_ranks=tokens, special_tokens={})
-        self._whole = tiktoken.Encoding(f"{ranks}, whole", pat_str="(?s).+", mergeable_ranks=tokens, special_tokens={})
+
+    @cached_property
+    def _whole(self):
+        """Takes a text as one piece. Few texts need it, so few workers hold it."""
+        import tiktoken
+
+        name = f"{self._encoding.name}, whole"
+        return tiktoken.Encoding(name, pat_str="(?s).+", mergeable_ranks=self._encoding._mergeable_ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         parts = []
         for part, is_space in split_spaces(text):
-            encode = self._whole.encode_ordinary if is_space else self._encoding.encode_ordinary
-            parts += map(encode, [part] if is_space else split_long(part))
+            if is_space:
+                parts.append(self._whole.encode_ordinary(part))
+            else:
+                parts += map(self._encoding.encode_ordinary, split_long(part))
         return parts[0] if len(parts) == 1 else [i for part in parts for i in part]
 
     def decode(self, ids: list[int]) -> bytes:
