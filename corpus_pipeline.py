@@ -1,7 +1,7 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes the documents that the one before it kept, written as Parquet
-and read again, so a failed run can go on from the last stage written.
+and read again, so a lost executor repeats no earlier stage.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -103,7 +104,9 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.struct_field(batch["row"], text)
-            ids = pa.array((codec(ranks).encode(t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+            # Packed one by one: lists of Python numbers for a whole batch take nine times the memory.
+            packed = [np.array(codec(ranks).encode(t.as_py() or ""), np.int32) for t in texts]
+            ids = pa.array(packed, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["row"], ids], ["row", "ids"])
 
     rows = docs.select(F.struct("*").alias("row"))
