@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.near_duplicates import link_documents
 from trafficlens.llm.storage import keep
-from trafficlens.llm.words import row_key, spaced_words, text_of
+from trafficlens.llm.words import row_key, text_of
 
 LEADING = 2  # tokens on the second level of the tree
 BLOCKS = 3  # parts of the rest, one of which may vary
@@ -26,6 +26,7 @@ MIN_PLACES = 5  # groups of near copies that make a template boilerplate
 LONG = 20  # fixed tokens that don't recur by chance, so two groups are enough
 COPY_SHINGLE = 2  # words; copies stay linked when each has 2 % of its words replaced
 FIELD = "<*>"
+NUMBERED = r"(?<!\S)[^0-9\s]*+[0-9]\S*+"  # a token that holds a digit
 
 
 def _templates(tokens: Column) -> Column:
@@ -48,10 +49,9 @@ def parse_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """
     lines = docs.select(
         row_key(doc_id, text).alias("doc"), F.posexplode(F.split(text_of(text), "\n")).alias("line", "content")
-    )
-    lines = lines.select("doc", "line", spaced_words(F.col("content")).alias("tokens")).where(F.size("tokens") > 0)
-    fields = F.transform("tokens", lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
-    lines = lines.select("doc", "line", fields.alias("tokens"))
+    ).where(F.col("content").rlike(r"\S"))
+    content = F.when(F.col("content").rlike("[0-9]"), F.regexp_replace("content", NUMBERED, FIELD)).otherwise(F.col("content"))
+    lines = lines.select("doc", "line", F.array_remove(F.split(content, r"\s+"), "").alias("tokens"))
     words = F.size(F.filter("tokens", lambda t: t.rlike(r"\p{L}")))
     return lines.select(
         "doc",
@@ -62,28 +62,58 @@ def parse_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
 
 
-def copy_groups(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """node, place for the documents that have near copies: the hash of a
-    document's key and that of its group."""
-    nodes = docs.select(F.xxhash64(row_key(doc_id, text)).alias("doc_id"), text_of(text).alias("text"))
-    linked = link_documents(nodes, shingle=COPY_SHINGLE).where("not kept")
-    return linked.select(F.col("doc_id").alias("node"), F.col("component_id").alias("place")).distinct()
-
-
-def boilerplate_templates(lines: DataFrame, copies: DataFrame, min_places: int = MIN_PLACES) -> DataFrame:
-    """The templates found in at least ``min_places`` groups of near copies, or
-    in two if they are long; a document without copies is a group of its own."""
-    lines = lines.where(F.col("n") >= MIN_TOKENS).withColumn("node", F.xxhash64("doc")).join(copies, "node", "left")
-    places = lines.select(
-        F.coalesce("place", "node").alias("place"), "n", "words", F.posexplode("templates").alias("varied", "template")
+def recurring_lines(lines: DataFrame, min_places: int = MIN_PLACES) -> DataFrame:
+    """doc, copy (the hash of its text), line, template and words for the lines
+    whose template is found in as many different texts as boilerplate needs."""
+    places = lines.where(F.col("n") >= MIN_TOKENS).select(
+        "doc", F.col("doc.text").alias("copy"), "line", "n", "words", F.posexplode("templates").alias("varied", "template")
     )
     # A varied block may have held as many of the words as fit in it.
     block = F.when(F.col("varied") > 0, F.ceil((F.col("n") - LEADING) / BLOCKS)).otherwise(0)
-    places = places.withColumn("words", F.col("words") - block).where("words > 0")
-    places = places.groupBy("template", "place").agg(F.max("words").alias("words"))
-    found = places.groupBy("template").agg(F.count("*").alias("places"), F.max("words").alias("words"))
-    enough = F.when(F.col("words") >= LONG, min(2, min_places)).otherwise(min_places)
-    return found.where(F.col("places") >= enough).select("template")
+    places = places.select("doc", "copy", "line", "template", (F.col("words") - block).alias("words")).where("words > 0")
+    # Most templates are found in one text, which one pass of minima and maxima tells.
+    spread = places.groupBy("template").agg(
+        F.count("*").alias("rows"), F.max("words").alias("most"), F.min("copy").alias("a"), F.max("copy").alias("b")
+    )
+    spread = keep(spread.where((F.col("a") < F.col("b")) & (F.col("rows") >= _enough("most", min_places))), "templates")
+    found = keep(places.join(spread.select("template"), "template", "left_semi"), "recurring-lines")
+    return found.join(_widespread(found, "copy", min_places), "template", "left_semi")
+
+
+def _enough(words: str, min_places: int) -> Column:
+    """Places that make a template with so many fixed words boilerplate."""
+    return F.when(F.col(words) >= LONG, min(2, min_places)).otherwise(min_places)
+
+
+def _widespread(found: DataFrame, place: str, min_places: int) -> DataFrame:
+    """The templates of ``found`` that are boilerplate by the number of their places."""
+    places = found.groupBy("template", place).agg(F.max("words").alias("words"))
+    places = places.groupBy("template").agg(F.count("*").alias("places"), F.max("words").alias("words"))
+    return places.where(F.col("places") >= _enough("words", min_places)).select("template")
+
+
+def copy_groups(docs: DataFrame, found: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """copy, place for the texts in ``found`` that have near copies there: the
+    hash of a text and that of its group.
+
+    Only one row of each text is compared, and none of the texts without a
+    recurring line.
+    """
+    chosen = found.groupBy("copy").agg(F.min(F.xxhash64("doc")).alias("node"))
+    rows = docs.select(F.xxhash64(row_key(doc_id, text)).alias("node"), text_of(text).alias("text"))
+    rows = rows.join(chosen.select("node"), "node", "left_semi").select(F.xxhash64("text").alias("copy"), "text")
+    linked = link_documents(keep(rows, "recurring-texts"), "copy", shingle=COPY_SHINGLE).where("not kept")
+    return linked.select(F.col("doc_id").alias("copy"), F.col("component_id").alias("place")).distinct()
+
+
+def boilerplate_lines(docs: DataFrame, doc_id: str, text: str, min_places: int = MIN_PLACES) -> DataFrame:
+    """doc, line for the lines whose template is found in at least ``min_places``
+    groups of near copies, or in two if it is long; a text without near copies is
+    a group of its own."""
+    found = keep(recurring_lines(keep(parse_lines(docs, doc_id, text), "lines"), min_places), "candidates")
+    copies = keep(copy_groups(docs, found, doc_id, text), "copy-groups")
+    placed = found.join(copies, "copy", "left").withColumn("place", F.coalesce("place", "copy"))
+    return found.join(_widespread(placed, "place", min_places), "template", "left_semi").select("doc", "line")
 
 
 def drop_boilerplate(
@@ -96,11 +126,7 @@ def drop_boilerplate(
     stay. A NULL or empty text gives an empty text. Equal rows get equal
     results, whatever their number.
     """
-    lines = keep(parse_lines(docs, doc_id, text), "lines")
-    copies = keep(copy_groups(docs, doc_id, text), "copy-groups")
-    templates = keep(boilerplate_templates(lines, copies, min_places), "boilerplate")
-    found = lines.where(F.col("n") >= MIN_TOKENS).select("doc", "line", F.explode("templates").alias("template"))
-    found = found.join(templates, "template", "left_semi").groupBy("doc")
+    found = boilerplate_lines(docs, doc_id, text, min_places).groupBy("doc")
     found = keep(found.agg(F.sort_array(F.collect_set("line")).alias("dropped")), "dropped-lines")
     rows = docs.select(F.struct("*").alias("row"), row_key(doc_id, text).alias("doc")).join(found, "doc", "left")
     rows = rows.select("row", F.split(text_of(f"row.{text}"), "\n").alias("_lines"), F.coalesce("dropped", F.array()).alias("_dropped"))
