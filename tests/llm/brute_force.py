@@ -117,3 +117,49 @@ def shard_rows(texts: dict[int, str | None], encode) -> dict[int, tuple]:
         result[doc] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     return result
+
+
+def line_templates(line: str) -> dict[tuple, int]:
+    """The templates of a line and their fixed words: tokens with a digit vary,
+    and from eight tokens on so may one third of those behind the first two."""
+    tokens = ["<*>" if re.search("[0-9]", t) else t for t in SPACED.findall(line)]
+    n, size = len(tokens), -(-(len(tokens) - 2) // 3)
+    words = sum(any(c.isalpha() for c in t) for t in tokens) if "<*>" in tokens else n
+    found = {(n, *tokens): words} if n >= 3 else {}
+    for start in range(2, 2 + 3 * size, size) if n >= 8 else ():
+        varied = [None if start <= i < start + size else t for i, t in enumerate(tokens)]
+        found[(n, start, *varied)] = words - size
+    return {template: words for template, words in found.items() if words > 0}
+
+
+def without_boilerplate(texts: dict[int, str | None]) -> dict[int, str]:
+    """Each text without the lines whose template is in five groups of near
+    copies, or in two if it has twenty fixed words."""
+
+    def widespread(place) -> set[tuple]:
+        places, most = {}, Counter()
+        for doc in sharing:
+            for line in (texts[doc] or "").split("\n"):
+                for template, words in line_templates(line).items():
+                    places.setdefault(template, set()).add(place(doc))
+                    most[template] = max(most[template], words)
+        return {t for t, found in places.items() if len(found) >= (2 if most[t] >= 20 else 5)}
+
+    sharing = list(texts)
+    recurring = widespread(texts.get)
+    sharing = [d for d in texts if any(recurring & set(line_templates(x)) for x in (texts[d] or "").split("\n"))]
+    group = {doc: doc for doc in sharing}
+    pairs = {}
+    for doc in sharing:
+        words = lower(texts[doc]).split()
+        pairs[doc] = set(zip(words, words[1:], strict=False))
+    for a in sharing:
+        for b in sharing:
+            if 100 * len(pairs[a] & pairs[b]) >= 80 * len(pairs[a] | pairs[b]) and group[a] != group[b]:
+                old, new = group[a], group[b]
+                group = {doc: new if g == old else g for doc, g in group.items()}
+    boilerplate = widespread(group.get)
+    return {
+        doc: "\n".join(x for x in (text or "").split("\n") if not boilerplate & set(line_templates(x)))
+        for doc, text in texts.items()
+    }

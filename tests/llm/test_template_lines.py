@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tests.llm import brute_force
 from trafficlens.llm import template_lines
 
 SCHEMA = "doc_id bigint, text string"
@@ -43,3 +44,23 @@ def test_a_long_passage_in_two_texts_goes(spark):
     passage, short = prose(rng, 55), prose(rng, 6)
     texts = [(prose(rng, 90), prose(rng, 70)) for _ in range(2)]
     assert cleaned(spark, [f"{a}\n{passage}\n{short}\n{b}" for a, b in texts]) == [f"{a}\n{short}\n{b}" for a, b in texts]
+
+
+def test_results_equal_those_of_all_pairs(spark):
+    # Made up for the test: texts of new and common lines, with numbers that vary, odd white space and near copies.
+    rng = random.Random(9)
+    common = [prose(rng, n) for n in (2, 3, 7, 9, 14, 24, 40)] + ["page 1 of 7", "12 13 14", "", " \t "]
+
+    def line() -> str:
+        words = (rng.choice(common) if rng.random() < 0.3 else prose(rng, rng.choice([1, 4, 12, 30]))).split(" ")
+        if len(words) > 3 and rng.random() < 0.3:
+            words[rng.randrange(len(words))] = rng.choice(["n7", "8", "new", "\tx"])
+        return " ".join(words)
+
+    texts = ["\n".join(line() for _ in range(rng.randrange(1, 9))) for _ in range(70)]
+    for text in texts[:8]:
+        texts += [text, *(f"{text} {prose(rng, 1)}" for _ in range(6))]
+    texts += [None, "", "\n\n", "x" * 100_000 + " 5 y"]
+    expected = brute_force.without_boilerplate(dict(enumerate(texts)))
+    assert cleaned(spark, texts) == list(expected.values())
+    assert any(expected[i] != (text or "") for i, text in enumerate(texts))

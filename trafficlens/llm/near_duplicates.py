@@ -191,9 +191,11 @@ def _links(signed: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
     grouped = keep(keyed.join(groups.select("key", "hub"), "key"), "signature-groups")
     nodes = keep(grouped.select(F.col("node").alias("doc_id")).distinct(), "candidates")
     sets = keep(
-        texts.join(nodes, "doc_id", "left_semi").mapInArrow(_sets(shingle), "node bigint, shingles array<bigint>"),
+        texts.join(nodes, "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"])
+        .mapInArrow(_sets(shingle), "node bigint, shingles array<bigint>"),
         "shingle-sets",
-    ).dropDuplicates(["node"])
+    )
 
     # First every member against the least one of its group.
     pairs = grouped.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
