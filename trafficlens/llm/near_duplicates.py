@@ -34,6 +34,7 @@ CHUNKS = 8
 IN_CHUNK = SYMBOLS // CHUNKS
 BITS = 14
 MAX_DISTANCE = 18  # a pair with a similarity of 0.8 exceeds it once in twenty thousand
+HELD = 1 << 21  # shingles of a group that one task holds to compare others with
 
 _random = np.random.default_rng(42)
 _FACTORS = _random.integers(1, 1 << 63, SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -253,31 +254,44 @@ def _matchable(parted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_apart(parted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between different components of a group.
+    """Links (a, b) that connect the different components of a group.
 
-    Members outside the group's largest component come first and are held; the
-    others pass by one at a time. No pairs are made but those that are similar.
+    Members outside the group's largest component are held in blocks of about
+    ``HELD`` shingles. Each block is a group of its own, which the members of
+    later blocks and of the largest component pass by one at a time, so a large
+    group is spread over many tasks and none holds more than a block.
     """
-    parts = parted.groupBy("key", "part").count().groupBy("key").agg(F.max_by("part", F.struct("count", "part")))
-    rows = parted.join(parts.toDF("key", "largest"), "key").join(sets, "node")
-    rows = rows.select("key", (F.col("part") == F.col("largest")).alias("passing"), "node", "part", "shingles")
-    ordered = rows.repartition("key").sortWithinPartitions("key", "passing")
+    parts = parted.groupBy("key", "part").agg(F.count("*").alias("count"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("count", "part", "size")).alias("largest")
+    groups = parts.groupBy("key").agg(largest, F.sum("size").alias("size"))
+    groups = groups.select("key", "largest.part", F.ceil((F.col("size") - F.col("largest.size")) / HELD).cast("int"))
+    rows = parted.join(groups.toDF("key", "largest", "blocks"), "key")
+    home = F.when(F.col("part") == F.col("largest"), F.col("blocks"))
+    rows = rows.withColumn("home", home.otherwise(F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+    visited = F.explode(F.sequence(F.lit(0), F.least("home", F.col("blocks") - 1))).alias("block")
+    rows = rows.select("key", "node", "part", "home", visited).join(sets, "node")
+    rows = rows.select("key", "block", (F.col("home") > F.col("block")).alias("passing"), "node", "part", "shingles")
+    ordered = rows.repartition("key", "block").sortWithinPartitions("key", "block", "passing")
     return ordered.mapInArrow(_compare(percent), "a bigint, b bigint")
 
 
 def _compare(percent: int):
-    """Batches ordered by key and passing to the similar pairs of each key."""
+    """Batches ordered by key, block and passing to links between the components
+    of each block and of those that pass it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, group, found = _Held(percent), None, []
         for batch in batches:
-            columns = [batch[name].to_pylist() for name in ("key", "passing", "node", "part")]
-            for key, passing, node, part, shingles in zip(*columns, batch["shingles"], strict=True):
-                if key != group:
+            columns = [batch[name].to_pylist() for name in ("key", "block", "passing", "node", "part")]
+            for key, block, passing, node, part, shingles in zip(*columns, batch["shingles"], strict=True):
+                if (key, block) != group:
                     found += held.among()
-                    held, group = _Held(percent), key
+                    held, group = _Held(percent), (key, block)
                 shingles = shingles.values.to_numpy()
-                found += held.similar(node, part, shingles) if passing else held.add(node, part, shingles)
+                if passing:
+                    found += held.link(node, part, shingles)
+                else:
+                    held.add(node, part, shingles)
             yield pa.RecordBatch.from_pylist(found, _PAIRS)
             found = []
         yield pa.RecordBatch.from_pylist(held.among(), _PAIRS)
@@ -289,19 +303,32 @@ _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 class _Held:
-    """Shingle sets of a group, indexed by shingle once all are there."""
+    """Shingle sets of a block, indexed by shingle once all are there, and which
+    components have been linked since."""
 
     def __init__(self, percent: int):
         self._percent = percent
         self._rows: list[tuple[int, int, np.ndarray]] = []
         self._index: tuple | None = None
-
-    def add(self, node: int, part: int, shingles: np.ndarray) -> list[dict]:
-        self._rows.append((node, part, shingles))
-        return []
-
-    def similar(self, node: int, part: int, shingles: np.ndarray) -> list[dict]:
-        """The held sets of other parts that are similar to this one."""
+        self._joined: dict[int, int] = {}
+
+    def add(self, node: int, part: int, shingles: np.ndarray) -> None:
+        # A copy, as a view would hold the whole batch that it came with.
+        self._rows.append((node, part, shingles.copy()))
+
+    def _joined_part(self, part: int) -> int:
+        found = part
+        while found in self._joined:
+            found = self._joined[found]
+        if found != part:
+            self._joined[part] = found
+        return found
+
+    def link(self, node: int, part: int, shingles: np.ndarray) -> list[dict]:
+        """One link from this set to each other component with a similar held set.
+        These components count as one from then on."""
+        if not self._rows:
+            return []
         if self._index is None:
             nodes, parts, sets = zip(*self._rows, strict=True)
             sizes = np.array([len(s) for s in sets])
@@ -309,13 +336,19 @@ class _Held:
             order = np.argsort(joined)
             self._index = np.array(nodes), np.array(parts), sizes, joined[order], owners[order]
         nodes, parts, sizes, joined, owners = self._index
+        part = self._joined_part(part)
+        if (parts == part).all():
+            return []
         first, last = (np.searchsorted(joined, shingles, side) for side in ("left", "right"))
         counts = last - first
         places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         both = np.bincount(owners[places], minlength=len(nodes))
         close = (100 * both >= self._percent * (sizes + len(shingles) - both)) & (parts != part)
-        return [{"a": int(other), "b": node} for other in nodes[close]]
+        others, chosen = np.unique(parts[close], return_index=True)
+        self._joined |= dict.fromkeys(others.tolist(), part)
+        parts[np.isin(parts, others)] = part
+        return [{"a": other, "b": node} for other in nodes[close][chosen].tolist()]
 
     def among(self) -> list[dict]:
-        """Similar pairs of held sets."""
-        return [pair for row in self._rows for pair in self.similar(*row)]
+        """Links between the held sets."""
+        return [pair for row in self._rows for pair in self.link(*row)]
