@@ -12,8 +12,8 @@ those of strings that may repeat:
    suffixes are computed first, by doubling. Any two suffixes reach the cover
    after the same few bytes, so their long ties end in one comparison of ranks.
 
-A block of whole buckets is in memory at a time. A crowded bucket is divided by
-the distance to the anchor and the bytes that all strings at it have in common.
+A block of whole buckets is in memory at a time. A crowded bucket isn't sorted,
+as its text has no bound: there each string is counted by its hash.
 """
 
 from __future__ import annotations
@@ -35,8 +35,7 @@ GRAM = 64  # bytes hashed to choose an anchor
 _PLACE_BITS = 24
 _BLOCK = 1 << 22  # starts looked at together; places then fit in _PLACE_BITS
 BUCKET_BYTES = 1 << 22  # text sorted at a time
-CROWDED = 2000  # different surroundings from which a bucket is divided
-_SLICE = 32  # distances to the anchor in a part of a crowded bucket
+CROWDED = 2000  # different surroundings beyond which a bucket isn't sorted
 
 # Any two places are equally far, modulo PERIOD, from places in the cover.
 PERIOD, COVER = 7, (0, 1, 3)
@@ -113,7 +112,6 @@ def _find_anchors(size: int):
                             "doc": np.full(len(first), doc),
                             "first": first + start,
                             "last": last + start,
-                            "place": place + start,
                             "anchor": anchor.view(np.int64),
                             "around": np.array(around, np.uint64).view(np.int64),
                         }
@@ -175,26 +173,30 @@ def repeated_starts(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarr
 
 
 def _cut_out(size: int):
-    """Batches of (doc, text, runs) to the text around each run, by bucket."""
+    """Batches of (doc, text, runs) to the text around each run, by bucket, and
+    to the single strings of runs in crowded buckets, by their hash."""
+
+    def pack(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _CUT_TYPES, strict=True)], _CUT_NAMES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, runs in zip(batch["doc"].to_pylist(), batch["text"], batch["runs"], strict=True):
                 view, rows = memoryview(text.as_buffer()), []
                 for r in runs.as_py():
-                    first, last, place = r["first"], r["last"], r["place"]
+                    first, last = r["first"], r["last"]
                     if not r["crowded"]:
                         rows.append((r["anchor"], doc, first, r["open"], bytes(view[first : last + size])))
-                        continue
-                    for part in range((place - last) // _SLICE, (place - first) // _SLICE + 1):
-                        a, b = place - part * _SLICE - _SLICE + 1, place - part * _SLICE
-                        bucket = xxhash.xxh3_64_intdigest(view[b : a + size], part) - (1 << 63)
-                        a, b = max(a, first), min(b, last)
-                        rows.append((bucket, doc, a, r["open"], bytes(view[a : b + size])))
-                columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, _CUT_TYPES, strict=True)], _CUT_NAMES
-                )
+                    else:
+                        for start in range(first, last + 1):
+                            string = xxhash.xxh3_64_intdigest(view[start : start + size]) - (1 << 63)
+                            rows.append((string, doc, start, r["open"], None))
+                    if len(rows) > 10_000:
+                        yield pack(rows)
+                        rows = []
+                if rows:
+                    yield pack(rows)
 
     return run
 
@@ -241,11 +243,11 @@ def find_repeats(texts: DataFrame, size: int) -> DataFrame:
     found = keep(
         texts.mapInArrow(
             _find_anchors(size),
-            "doc bigint, first bigint, last bigint, place bigint, anchor bigint, around bigint",
+            "doc bigint, first bigint, last bigint, anchor bigint, around bigint",
         ),
         "anchors",
     )
-    run = F.struct("doc", "first", "last", "place")
+    run = F.struct("doc", "first", "last")
     kinds = keep(found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(run).alias("run")), "anchor-kinds")
     settled = found.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi")
 
@@ -255,7 +257,6 @@ def find_repeats(texts: DataFrame, size: int) -> DataFrame:
         F.struct(
             "run.first",
             "run.last",
-            "run.place",
             "anchor",
             (F.col("n") == 1).alias("open"),
             (F.col("kinds") > CROWDED).alias("crowded"),
@@ -265,9 +266,13 @@ def find_repeats(texts: DataFrame, size: int) -> DataFrame:
     cut = texts.join(wanted, "doc").mapInArrow(
         _cut_out(size), "bucket bigint, doc bigint, first bigint, open boolean, content binary"
     )
-    ordered = cut.repartition("bucket").sortWithinPartitions("bucket")
+    cut = keep(cut, "cuts")
+    ordered = cut.where("content is not null").repartition("bucket").sortWithinPartitions("bucket")
     sorted_out = ordered.mapInArrow(_sort_buckets(size), "doc bigint, first bigint, last bigint")
-    return settled.select("doc", "first", "last").union(sorted_out)
+    strings = cut.where("content is null").drop("content")
+    repeated = strings.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    counted = strings.where("open").join(repeated, "bucket", "left_semi").select("doc", "first", F.col("first").alias("last"))
+    return settled.select("doc", "first", "last").union(sorted_out).union(counted)
 
 
 def _remove(size: int, text_field: str):
