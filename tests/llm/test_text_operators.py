@@ -43,13 +43,35 @@ def test_near_duplicates(docs, texts):
     assert by_id(near_duplicates.link_documents(docs, shingle=4)) == brute_force.near_duplicates(texts)
 
 
-def test_held_sets_find_links_between_parts():
+def test_held_sets_link_components_once():
     held = near_duplicates._Held(80)
     sets = [np.arange(k, 100 + k) for k in (0, 5, 50)]
     for node, shingles in enumerate(sets):
         held.add(node, node, shingles)
-    assert {(p["a"], p["b"]) for p in held.among()} == {(0, 1), (1, 0)}
-    assert held.similar(9, 0, sets[0]) == [{"a": 1, "b": 9}]
+    assert held.link(9, 0, sets[0]) == [{"a": 1, "b": 9}]
+    assert held.link(8, 1, sets[0]) == [] and held.link(7, 7, sets[2]) == [{"a": 2, "b": 7}]
+    assert held.among() == []
+
+
+@pytest.mark.parametrize("block", [150, 1000, near_duplicates.HELD])
+def test_a_large_group_is_compared_in_blocks(spark, monkeypatch, block):
+    # Made up for the test: one group of sets with a common frame, most pairs of which are just not similar.
+    rng = np.random.default_rng(3)
+    sets = [np.append(np.arange(70), 100 + 50 * np.arange(30) + rng.integers(0, 3, 30)) for _ in range(120)]
+    for k in range(0, 120, 3):
+        sets[k + 1] = np.append(sets[k][:95], rng.integers(5000, 9000, 5))
+    parts = [0] * 40 + list(range(40, 120))
+    alike = [(a, b) for b in range(120) for a in range(b) if 80 * len(np.union1d(sets[a], sets[b])) <= 100 * len(np.intersect1d(sets[a], sets[b]))]
+    monkeypatch.setattr(near_duplicates, "HELD", block)
+    parted = spark.createDataFrame([(1, k, parts[k], len(s)) for k, s in enumerate(sets)], "key int, node long, part long, n_shingles long")
+    stored = spark.createDataFrame([(k, np.unique(s).tolist()) for k, s in enumerate(sets)], "node long, shingles array<long>")
+    found = [tuple(r) for r in near_duplicates._links_apart(parted, stored, 80).collect()]
+    assert {(min(p), max(p)) for p in found} <= set(alike)
+    known = [(parts[k], k) for k in range(120)]
+    whole, linked = (
+        by_id(components.components(spark.createDataFrame(known + links, "a long, b long"))) for links in (alike, found)
+    )
+    assert linked == whole and len(set(whole.values())) > 1
 
 
 def test_components(spark):
