@@ -35,12 +35,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are linked by a key of id and text, so neither repeated rows nor
     different texts under one id go by the id alone.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", text_of("text")))
-    linked = near_duplicates.link_documents(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id")
-    ids = keyed.select("_key", "doc_id").distinct()
-    least = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_key"))
-    kept = linked.distinct().join(ids, "_key").groupBy("component_id").agg(least.alias("least")).select("least._key")
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    keyed = docs.select(F.xxhash64("doc_id", text_of("text")).alias("key"), F.struct("*").alias("row"))
+    linked = near_duplicates.link_documents(keyed.select("key", "row.text"), "key")
+    linked = linked.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    ids = keyed.select("key", "row.doc_id").distinct()
+    least = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key"))
+    kept = linked.join(ids, "key").groupBy("component_id").agg(least.alias("least")).select("least.key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
