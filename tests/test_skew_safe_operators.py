@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from trafficlens.operators import rollups
 from trafficlens.operators.ordering import bucketed_lag
 from trafficlens.operators.quantiles import box_stats
 
@@ -78,3 +79,28 @@ def test_box_stats_equal_numpy(spark):
             assert got[status][0] == want[0]
             assert all(abs(a - b) < 1e-9 for a, b in zip(got[status][1:6], want[1:6])), (status, got[status], want)
             assert got[status][6] == want[6]
+
+
+def _plan(df) -> str:
+    """The physical plan, last step first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _timed_readings(spark):
+    """Made-up readings around midnight and with equal and missing keys."""
+    rows = [
+        ("2025-03-12T23:58:30", 1, "heavy", "A", 10, 5, 50),
+        ("2025-03-12T23:59:59.999999", 1, "heavy", "A", 30, None, 70),
+        ("2025-03-13T00:00:00", 1, "heavy", "A", 20, 7, None),
+        ("2025-03-13T00:03:10", None, None, None, None, 9, 10),
+        ("2025-03-13T00:03:10", None, None, None, None, 9, 10),
+        ("1969-12-31T23:59:30", 2, "heavy", "B", 40, 1, 1),
+    ]
+    names = "at string, segment_id int, trafficstatus string, denomination string, averagevehiclespeed int, traveltime int, traveltimereliability int"
+    return spark.createDataFrame(rows, names).withColumn("timestamp", F.to_timestamp("at"))
+
+
+def test_sliding_stats_shuffle_readings_before_repeating_them(spark):
+    plan = _plan(rollups.sliding_segment_stats(_timed_readings(spark), as_of="2025-04-07T00:00:00Z"))
+    assert plan.count("Exchange") == 1
+    assert "Expand" not in plan and "start#" not in plan[plan.index("Exchange") :]

@@ -18,6 +18,7 @@ from trafficlens.functions import epoch_seconds, processing_instant, utc_date
 from trafficlens.schemas import MEASURE_COLUMNS, ROAD_STATS_COLUMNS
 
 RESOLUTIONS = {"minute": "1 minute", "hour": "1 hour"}
+DAY_SHARES = 64  # parts into which the segments of a day are dealt
 
 AsOf = str | _dt.datetime | None
 
@@ -99,12 +100,36 @@ def segment_stats(enriched: DataFrame, resolution: str = "minute", as_of: AsOf =
     return windowed_stats(enriched, window_duration(resolution), as_of=as_of)
 
 
+def segment_stats_by_day(enriched: DataFrame, duration: str, slide: str, as_of: AsOf = None) -> DataFrame:
+    """The twelve-column stats over windows of a batch and ``date``, the UTC day in
+    which each window starts.
+
+    Readings are dealt out by day and segment first and repeated for each of their
+    windows after that, so the shuffle moves every reading once (twice around
+    midnight), however many windows hold it. A day lies in at most ``DAY_SHARES``
+    tasks, so the result can be written by day as it is.
+    """
+    keys = ["segment_id", "trafficstatus", "denomination"]
+    epoch = F.timestamp_micros(F.lit(0))
+    size, step = (F.unix_micros(epoch + F.expr(f"INTERVAL {length}")) for length in (duration, slide))
+    at = F.unix_micros("timestamp")
+    earliest = at - size + 1  # no window that holds the reading starts before
+    days = F.sequence(utc_date(F.timestamp_micros(earliest)), utc_date("timestamp"))
+    measured = ["averagevehiclespeed", "traveltime", "traveltimereliability"]
+    readings = _segment_keys(enriched).select("timestamp", *keys, *measured, F.explode(days).alias("date"))
+    dealt = readings.withColumn("share", F.pmod(F.hash(*keys), F.lit(DAY_SHARES))).repartition("date", "share")
+    starts = F.explode(F.sequence(at - F.pmod(at, step), earliest, -step))
+    windows = dealt.withColumn("start", starts).withColumn("period", F.timestamp_micros("start"))
+    grouped = windows.where(utc_date("period") == F.col("date")).groupBy("date", "share", "period", *keys)
+    return grouped.agg(*traffic_measures(as_of)).select("period", *keys, *MEASURE_COLUMNS, "date")
+
+
 def sliding_segment_stats(
     enriched: DataFrame, duration: str = "5 minutes", slide: str = "1 minute", as_of: AsOf = None
 ) -> DataFrame:
     """The twelve-column stats over sliding windows; each reading counts in every
     window that holds it (``duration / slide`` of them)."""
-    return windowed_stats(enriched, duration, slide, as_of=as_of)
+    return segment_stats_by_day(enriched, duration, slide, as_of).drop("date")
 
 
 def sliding_status_stats(enriched: DataFrame, duration: str = "30 minutes", slide: str = "10 minutes") -> DataFrame:
