@@ -104,3 +104,14 @@ def test_sliding_stats_shuffle_readings_before_repeating_them(spark):
     plan = _plan(rollups.sliding_segment_stats(_timed_readings(spark), as_of="2025-04-07T00:00:00Z"))
     assert plan.count("Exchange") == 1
     assert "Expand" not in plan and "start#" not in plan[plan.index("Exchange") :]
+
+
+def test_stats_by_day_are_grouped_where_the_readings_were_dealt(spark):
+    readings, as_of = _timed_readings(spark), "2025-04-07T00:00:00Z"
+    for length, slide in (("1 minute", "1 minute"), ("1 hour", "1 hour"), ("5 minutes", "1 minute"), ("7 minutes", "3 minutes")):
+        by_day = rollups.segment_stats_by_day(readings, length, slide, as_of)
+        assert _plan(by_day).count("Exchange") == 1
+        assert by_day.where("date <> CAST(period AS date)").isEmpty()
+        want = rollups.windowed_stats(readings, length, slide, as_of=as_of)
+        got = by_day.drop("date")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

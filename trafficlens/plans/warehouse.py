@@ -71,9 +71,12 @@ def refresh(
 
     rejects.write.mode("overwrite").parquet(f"{root}/rejects")
     write_partitioned(staged.select(*FACT_COLUMNS), f"{root}/facts", "timestamp")
-    write_partitioned(rollups.segment_stats(staged, "minute", as_of), f"{root}/minute_stats", "period")
-    write_partitioned(rollups.segment_stats(staged, "hour", as_of), f"{root}/hour_stats", "period")
-    write_partitioned(rollups.sliding_segment_stats(staged, as_of=as_of), f"{root}/sliding_stats", "period")
+    windows = {"minute_stats": ("1 minute", "1 minute"), "hour_stats": ("1 hour", "1 hour"), "sliding_stats": ("5 minutes", "1 minute")}
+    for name, (duration, slide) in windows.items():
+        stats = rollups.segment_stats_by_day(staged, duration, slide, as_of)
+        # Every partition is replaced, also those that get no rows.
+        writer = stats.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("date").parquet(f"{root}/{name}")
     rollups.speed_by_status(staged).write.mode("overwrite").parquet(f"{root}/status_speed")
 
     register_views(spark, root)
