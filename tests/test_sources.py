@@ -90,6 +90,13 @@ def test_polls_with_one_stamp_keep_all_their_readings(spark, saved_responses):
     assert counts == {1: 2, 2: 1, 8: 2}
 
 
+def test_usable_readings_are_found_without_parsing_a_line_again(spark):
+    df = spark.createDataFrame([("f", 1, READING), ("f", 2, "{}")], "file_name string, line_no int, line string")
+    usable = enrich.enrich_readings(lines.scan_readings(df))
+    assert usable._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [r.segment_id for r in usable.collect()] == [1001]
+
+
 def test_a_line_cut_anywhere_gives_no_fields(spark):
     cut = [("f", n, READING[:n]) for n in range(1, len(READING))] + [("f", 0, READING + " {}")]
     df = spark.createDataFrame(cut, "file_name string, line_no int, line string")
