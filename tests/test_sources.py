@@ -81,6 +81,18 @@ def test_landing_writes_each_poll_once(spark, saved_responses):
     assert counts == {1: 2, 2: 1, 8: 2}
 
 
+def test_a_poll_lands_as_one_file_whatever_the_record_limit(spark, saved_responses):
+    root = work_dir(spark, "landing-test")
+    polls = landing.poll_readings(saved_responses, require_ok_status=True)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        landing.land_readings(spark, polls, root)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".json")]
+    assert len(files) == 3 and landing.read_landing(spark, root).count() == 5
+
+
 def test_polls_with_one_stamp_keep_all_their_readings(spark, saved_responses):
     root = work_dir(spark, "landing-test")
     polls = landing.poll_readings(saved_responses, require_ok_status=True).withColumn("poll_stamp", F.lit("20250312"))
