@@ -76,6 +76,10 @@ def windowed_stats(
     return grouped.select(F.col("window.start").alias("period"), *keys, *MEASURE_COLUMNS)
 
 
+# What road_stats reads of enriched readings.
+ROAD_STATS_INPUT = ["timestamp", "denomination", "averagevehiclespeed", "traveltime", "traveltimereliability"]
+
+
 def road_stats(enriched: DataFrame, resolution: str = "minute", as_of: AsOf = None) -> DataFrame:
     """Eight measures per UTC minute or hour and road."""
     stats = windowed_stats(enriched, window_duration(resolution), keys=("denomination",), as_of=as_of)
