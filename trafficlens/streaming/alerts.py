@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +13,26 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from trafficlens.functions.labels import is_congested, is_known_status
 from trafficlens.operators import enrich
 
+GROUPS = 256  # segments are followed in groups, as Python is called once for each
 _ORDER = ["received", "micros", "clear", "denomination"]
+_EVENT = ["segment_id", "micros", "event", "denomination"]
 
 
 def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The changes of one segment in a micro-batch. Its state is the latest event
-    time so far and whether the segment was congested then."""
-    latest, congested = state.get if state.exists else (np.iinfo(np.int64).min, False)
+    """The changes of a group of segments in a micro-batch. Its state is, for each
+    segment, the latest event time so far and whether it was congested then."""
+    known = dict(zip(state.get[0], zip(*state.get[1:]))) if state.exists else {}
     rows = pd.concat(frames).sort_values(_ORDER, na_position="last")
-    reached = np.maximum.accumulate(np.r_[latest, rows["micros"]])
-    rows = rows[(rows["micros"] > reached[:-1]).to_numpy()]
-    if len(rows):
-        now = ~rows["clear"].to_numpy(bool)
-        state.update((int(reached[-1]), bool(now[-1])))
-        changed = now != np.r_[congested, now[:-1]]
-        events = np.where(now, "raised", "cleared")
-        rows = rows.assign(segment_id=key[0], event=events)[changed]
-        yield rows[["segment_id", "micros", "event", "denomination"]]
+    events = []
+    for segment, micros, clear, road in zip(*(rows[c].tolist() for c in ("segment_id", "micros", "clear", "denomination"))):
+        latest, congested = known.get(segment, (None, False))
+        if latest is None or micros > latest:
+            known[segment] = micros, not clear
+            if congested == clear:
+                events.append((segment, micros, "cleared" if clear else "raised", road))
+    state.update((list(known), *map(list, zip(*known.values()))))
+    if events:
+        yield pd.DataFrame(events, columns=_EVENT)
 
 
 def congestion_alerts(readings: DataFrame) -> DataFrame:
@@ -39,8 +41,8 @@ def congestion_alerts(readings: DataFrame) -> DataFrame:
 
     A segment's events alternate, ``raised`` first. Readings without event time,
     segment or known status don't count; late and repeated ones, whose event time
-    isn't later than all before, change nothing. Each segment has its own small
-    state, so it doesn't matter how the stream is cut into micro-batches.
+    isn't later than all before, change nothing. A small state is kept for each
+    segment, so it doesn't matter how the stream is cut into micro-batches.
     """
     timed = enrich.with_event_time(readings)
     usable = F.col("timestamp").isNotNull() & F.col(enrich.SEGMENT_ID_FIELD).isNotNull()
@@ -51,10 +53,11 @@ def congestion_alerts(readings: DataFrame) -> DataFrame:
         (~is_congested("trafficstatus")).alias("clear"),
         "denomination",
     )
-    events = followed.groupBy("segment_id").applyInPandasWithState(
+    grouped = followed.withColumn("group", F.pmod(F.xxhash64("segment_id"), F.lit(GROUPS)))
+    events = grouped.groupBy("group").applyInPandasWithState(
         _follow,
         "segment_id int, micros bigint, event string, denomination string",
-        "latest bigint, congested boolean",
+        "segments array<int>, latest array<bigint>, congested array<boolean>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
